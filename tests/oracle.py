@@ -53,12 +53,19 @@ def normalise(rows, digits=9):
     return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_key)
 
 
-def assert_same_rows(df, root: str, sql: str, digits: int = 9):
-    """The Spark DataFrame and the SQL result hold the same rows as a multiset, with the same column names."""
+def assert_same_rows(df, root: str, sql: str, digits: int = 9, ordered: bool = False):
+    """The Spark DataFrame and the SQL result hold the same rows as a multiset, with the same column names.
+
+    With ``ordered`` the rows must also come in the same order.
+    """
     cols, expected = duckdb_rows(root, sql)
     got = [tuple(r) for r in df.collect()]
     assert list(df.columns) == cols, (df.columns, cols)
-    a, b = normalise(got, digits), normalise(expected, digits)
+    if ordered:
+        a = [tuple(_norm(v, digits) for v in r) for r in got]
+        b = [tuple(_norm(v, digits) for v in r) for r in expected]
+    else:
+        a, b = normalise(got, digits), normalise(expected, digits)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
         assert x == y, (x, y)

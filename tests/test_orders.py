@@ -83,3 +83,30 @@ def test_rate_plan_has_no_python_or_cartesian(spark, small):
     df = q.daily_item_demand(spark, small)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_current_offers_and_scaling_match_sql(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    assert_same_rows(q.current_vendor_offers(spark, root), root, q.CURRENT_VENDOR_OFFERS_SQL)
+    assert_same_rows(q.price_quantity_scaling(spark, root), root, q.PRICE_QUANTITY_SCALING_SQL)
+
+
+def test_offer_upsert_is_idempotent(spark, small):
+    from tradelens.operators import offers
+    from tradelens.session import read_table
+
+    incoming = read_table(spark, small, "vendor_offers")
+    once = offers.current_offers(None, incoming)
+    twice = offers.current_offers(once, incoming)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    assert once.count() == once.select("vendor_item_id").distinct().count()
+
+
+def test_holdout_split_is_reproducible_and_close(spark, small):
+    a = q.holdout_split(spark, small)
+    b = q.holdout_split(spark, small).repartition(3)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    n = a.count()
+    share = a.where("split = 'test'").count() / n
+    assert abs(share - 0.2) <= 3 * (0.16 / n) ** 0.5

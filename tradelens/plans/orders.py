@@ -184,3 +184,62 @@ def order_sale_type_encoding(spark: SparkSession, root: str) -> DataFrame:
     return features.category_table(_lines(spark, root), "sale_type", drop_last=True).select(
         "sale_type", F.col("rows").alias("lines"), "idx", "one_hot"
     )
+
+
+CURRENT_VENDOR_OFFERS_SQL = """
+SELECT vendor_item_id, item_id, vendor_id, created_at, offer_title FROM (
+  SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY vendor_item_id
+    ORDER BY COALESCE(TRY_STRPTIME(created_at, '%Y-%m-%d %H:%M:%S'), TRY_STRPTIME(created_at, '%Y/%m/%d')) DESC NULLS LAST,
+             created_at DESC, offer_title DESC) AS rn
+  FROM vendor_offers
+) WHERE rn = 1
+"""
+
+
+def current_vendor_offers(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per vendor item: the latest version of each offer, merged as an upsert."""
+    from tradelens.operators import offers
+
+    return offers.current_offers(None, read_table(spark, root, "vendor_offers"))
+
+
+HOLDOUT_SPLIT_SEED = 20240101
+
+
+def holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines assigned to 'train' (80%) or 'test' (20%) by a seeded hash of the serial number."""
+    lines = _lines(spark, root)
+    return tables.split_by_hash(lines, ["serial_no"], [0.8, 0.2], ["train", "test"], HOLDOUT_SPLIT_SEED).select(
+        "serial_no", "split"
+    )
+
+
+PRICE_QUANTITY_SCALING_SQL = """
+WITH x AS (
+  SELECT serial_no, CASE WHEN serial_no % 5 = 0 THEN 'test' ELSE 'train' END AS split,
+         COALESCE(price, 0) AS price, CAST(COALESCE(quantity, 0) AS DOUBLE) AS quantity
+  FROM order_lines
+), s AS (
+  SELECT AVG(price) AS mp, STDDEV_SAMP(price) AS sp, AVG(quantity) AS mq, STDDEV_SAMP(quantity) AS sq
+  FROM x WHERE split = 'train'
+)
+SELECT serial_no, split,
+       CASE WHEN sp = 0 THEN 0 ELSE (price - mp) / sp END AS price_z,
+       CASE WHEN sq = 0 THEN 0 ELSE (quantity - mq) / sq END AS quantity_z
+FROM x, s
+"""
+
+
+def price_quantity_scaling(spark: SparkSession, root: str) -> DataFrame:
+    """Price and quantity standardised with statistics of the training rows (serial number not divisible by 5)."""
+    from tradelens.ml import features
+
+    lines = ops.line_keys(_lines(spark, root)).select(
+        "serial_no",
+        F.when(F.col("serial_no") % 5 == 0, F.lit("test")).otherwise(F.lit("train")).alias("split"),
+        F.array(F.col("price"), F.col("quantity").cast("double")).alias("x"),
+    )
+    mean, std = features.fit_standardizer(lines.where(F.col("split") == "train"), "x")
+    z = features.apply_standardizer("x", mean, std)
+    return lines.select("serial_no", "split", F.get(z, 0).alias("price_z"), F.get(z, 1).alias("quantity_z"))
