@@ -125,28 +125,36 @@ def threshold_table(df: DataFrame, score: str, label: str, thresholds: Sequence[
     )
 
 
-def nearest_centre(x: str, centres: Sequence[Sequence[float]], ids: Sequence[int]) -> tuple[Column, Column]:
-    """(id, squared distance) of the nearest of fixed centres; ties go to the earlier centre.
-
-    Written as plain arithmetic on array elements so it stays in generated code.
+def assign_nearest(
+    df: DataFrame, x: str, centres: Sequence[Sequence[float]], ids: Sequence[int], id_col: str, dist_col: str
+) -> DataFrame:
+    """Add the id of the nearest of fixed centres and the squared distance to it; ties go to the earlier centre.
+
+    The centres are one literal array; squared distances come from array
+    higher-order functions, so the expression stays the same size whatever
+    the number of centres and dimensions.
     """
-    dists = []
-    for c in centres:
-        d = F.lit(0.0)
-        for j, cj in enumerate(c):
-            diff = F.get(F.col(x), j) - F.lit(float(cj))
-            d = d + diff * diff
-        dists.append(d)
-    best_d = dists[0]
-    best_i = F.lit(int(ids[0]))
-    for d, i in zip(dists[1:], ids[1:]):
-        closer = d < best_d
-        best_i = F.when(closer, F.lit(int(i))).otherwise(best_i)
-        best_d = F.when(closer, d).otherwise(best_d)
-    return best_i, best_d
-
-
-def purity_from_contingency(counts: DataFrame, label: str = "label", cluster: str = "cluster", n: str = "n") -> DataFrame:
+    lit_centres = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
+    lit_ids = F.array(*[F.lit(int(i)) for i in ids])
+    dists = F.transform(
+        lit_centres,
+        lambda c: F.aggregate(
+            F.zip_with(F.col(x), c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v
+        ),
+    )
+    with_d = df.withColumn("__dists", dists)
+    best = F.array_min("__dists")
+    pos = F.array_position(F.col("__dists"), best)
+    return (
+        with_d.withColumn(dist_col, best)
+        .withColumn(id_col, F.element_at(lit_ids, pos.cast("int")))
+        .drop("__dists")
+    )
+
+
+def purity_from_contingency(
+    counts: DataFrame, label: str = "label", cluster: str = "cluster", n: str = "n", extra: Sequence[Column] = ()
+) -> DataFrame:
     """Purity and textbook purity from a (label, cluster, n) contingency table, as one row.
 
     Every class names the cluster holding most of its samples; every named
@@ -154,14 +162,13 @@ def purity_from_contingency(counts: DataFrame, label: str = "label", cluster: st
     purity is the kept counts over all samples.  Textbook purity sums each
     cluster's largest class count.  Ties go to the lowest id.  The input has
     one row per (class, cluster) pair, so it is bounded by classes x clusters.
+    ``extra`` aggregates over the same table are added to the row.
     """
     pos = counts.where(F.col(n) > 0)
     by_class = Window.partitionBy(label).orderBy(F.col(n).desc(), F.col(cluster).asc())
     by_cluster = Window.partitionBy(cluster).orderBy(F.col(n).desc(), F.col(label).asc())
     flagged = pos.select(
-        label,
-        cluster,
-        n,
+        "*",
         (F.row_number().over(by_class) == 1).alias("named"),
         (F.row_number().over(by_cluster) == 1).alias("largest"),
     )
@@ -170,6 +177,7 @@ def purity_from_contingency(counts: DataFrame, label: str = "label", cluster: st
     return kept.agg(
         (F.sum(F.when(F.col("kept"), F.col(n)).otherwise(0)) / F.sum(n)).alias("purity"),
         (F.sum(F.when(F.col("largest"), F.col(n)).otherwise(0)) / F.sum(n)).alias("textbook_purity"),
+        *extra,
     )
 
 
