@@ -31,6 +31,8 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
+        if v == 0.0:
+            return 0.0
         return float(f"{v:.{digits}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
@@ -68,4 +70,13 @@ def assert_same_rows(df, root: str, sql: str, digits: int = 9, ordered: bool = F
         a, b = normalise(got, digits), normalise(expected, digits)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert _close(x, y), (x, y)
+
+
+def _close(x, y, rel=1e-9, abs_=1e-9) -> bool:
+    """Equal, with floats compared to a relative or absolute tolerance (residuals near 0 need the latter)."""
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=abs_)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q, rel, abs_) for p, q in zip(x, y))
+    return x == y
