@@ -2,8 +2,9 @@
 
 A shop's features are its total units and its amount-weighted average price
 (shops whose units sum to 0 have no price and are left out), standardised
-over the shops.  Restart sweeps fit one model per seed, side by side, over
-the cached shop table.
+over the shops.  The segmentation picks the best of five ``pyspark.ml``
+fits run side by side; the sweeps use ``tradelens.ml.kmeans``, where all runs
+of a sweep share each pass over the shops.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.ml import features, metrics, tuning
+from tradelens.ml import features, kmeans, metrics, tuning
 from tradelens.operators import retail
 from tradelens.session import job_dir, read_table
 
-INIT_MODES = {"default": "k-means||", "random": "random"}
+# Start methods: "default" spreads the starts out (k-means++), "random" picks k rows at random.
+INIT_NAMES = ("default", "random")
 
 
 def shop_features(spark: SparkSession, root: str) -> DataFrame:
@@ -54,26 +56,29 @@ def shop_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shop_kmeans_k_sweep(spark: SparkSession, root: str) -> DataFrame:
-    """Within-cluster cost of shop k-means for k from 2 to 9, capped at the number of shops."""
+    """Within-cluster cost of shop k-means for k from 2 to 9, capped at the number of shops; one pass per iteration serves every k."""
     shops = shop_features(spark, root)
     n = shops.count()
     ks = [k for k in range(2, 10) if k <= n]
-    models = tuning.fit_many([_kmeans(k, 1, 20) for k in ks], shops)
-    return metrics.rows_to_df(
-        spark, [{"k": k, "cost": float(m.summary.trainingCost)} for k, m in zip(ks, models)], "k int, cost double"
-    )
+    fits = kmeans.fit_runs(shops, "scaled", 2, [kmeans.Run(k, 1) for k in ks], max_iter=20)
+    return metrics.rows_to_df(spark, [{"k": k, "cost": f.cost} for k, f in zip(ks, fits)], "k int, cost double")
 
 
 ITERATION_LIMITS = (5, 10, 15, 20, 30, 50, 100)
 
 
 def shop_kmeans_iteration_sweep(spark: SparkSession, root: str) -> DataFrame:
-    """Within-cluster cost of three-segment k-means for several iteration limits from the same start."""
+    """Within-cluster cost of three-segment k-means after several iteration limits, all from one start.
+
+    One run goes to the largest limit; the cost after each smaller limit is
+    read from its per-iteration history, so the start is shared exactly.
+    """
     shops = shop_features(spark, root)
-    models = tuning.fit_many([_kmeans(3, 1, limit) for limit in ITERATION_LIMITS], shops)
+    (fit,) = kmeans.fit_runs(shops, "scaled", 2, [kmeans.Run(3, 1)], max_iter=max(ITERATION_LIMITS))
+    history = fit.costs_by_iteration
     return metrics.rows_to_df(
         spark,
-        [{"max_iterations": lim, "cost": float(m.summary.trainingCost)} for lim, m in zip(ITERATION_LIMITS, models)],
+        [{"max_iterations": lim, "cost": history[min(lim, len(history) - 1)]} for lim in ITERATION_LIMITS],
         "max_iterations int, cost double",
     )
 
@@ -82,13 +87,17 @@ RESTART_COUNTS = (5, 10, 15, 20, 30, 50)
 
 
 def shop_kmeans_restart_sweep(spark: SparkSession, root: str) -> DataFrame:
-    """Lowest three-segment cost over the first n seeds of one seed list, per start method and n."""
+    """Lowest three-segment cost over the first n seeds of one seed list, per start method and n.
+
+    All 2 x 50 runs advance together, one pass over the shops per iteration.
+    """
     shops = shop_features(spark, root)
     seeds = list(range(1, max(RESTART_COUNTS) + 1))
+    runs = [kmeans.Run(3, seed, init) for init in INIT_NAMES for seed in seeds]
+    fits = kmeans.fit_runs(shops, "scaled", 2, runs, max_iter=20)
     rows = []
-    for name, mode in INIT_MODES.items():
-        models = tuning.fit_many([_kmeans(3, s, 20, mode) for s in seeds], shops)
-        costs = [float(m.summary.trainingCost) for m in models]
-        for runs in RESTART_COUNTS:
-            rows.append({"init": name, "runs": runs, "cost": min(costs[:runs])})
+    for i, init in enumerate(INIT_NAMES):
+        costs = [f.cost for f in fits[i * len(seeds) : (i + 1) * len(seeds)]]
+        for n in RESTART_COUNTS:
+            rows.append({"init": init, "runs": n, "cost": min(costs[:n])})
     return metrics.rows_to_df(spark, rows, "init string, runs int, cost double")
