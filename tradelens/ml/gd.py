@@ -5,7 +5,7 @@ step size, so a fixed number of plain gradient steps cannot be expressed with
 them.  This job keeps the weights on the driver (they are model-sized) and
 computes each step's gradient over the cached rows: every partition sums its
 rows' gradients with NumPy on Arrow batches (one small row per partition),
-and a Spark aggregate adds the partition sums.  The weights travel with the
+and one vector-valued Spark aggregate adds the partition sums.  The weights travel with the
 task closure, so the generated code is the same on every step and nothing is
 recompiled.
 Several settings (step sizes, penalties) are trained side by side: every step
@@ -29,6 +29,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.ml.partials import sum_arrays
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -100,12 +102,10 @@ def train(
     try:
         n = rows.count()
         weights = [np.zeros(s.dim) for s in settings]
-        total = sum(s.dim for s in settings)
         out: dict[tuple[int, int], np.ndarray] = {}
         for t in range(1, steps + 1):
             partial = rows.mapInPandas(_partial_gradients(settings, weights), "g array<double>, n bigint")
-            sums = partial.agg(*[F.sum(F.get(F.col("g"), j)).alias(f"g{j}") for j in range(total)]).first()
-            flat = np.array([sums[f"g{j}"] or 0.0 for j in range(total)])
+            flat = sum_arrays(partial)
             offset = 0
             for m, s in enumerate(settings):
                 g = flat[offset : offset + s.dim] / max(n, 1)

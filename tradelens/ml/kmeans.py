@@ -31,11 +31,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.ml.partials import sum_arrays
+
 MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -133,11 +133,6 @@ def _lloyd_pass(centres: list[np.ndarray], active: list[bool], dim: int):
     return run
 
 
-def _sum_vectors(partials: DataFrame) -> np.ndarray:
-    row = partials.select(array_to_vector("g").alias("v")).agg(Summarizer.sum(F.col("v")).alias("s")).first()
-    return row.s.toArray()
-
-
 def fit_runs(
     df: DataFrame, x: str, dim: int, runs: Sequence[Run], max_iter: int = 20, tol: float = 1e-4
 ) -> list[Fit]:
@@ -168,7 +163,7 @@ def fit_runs(
         iterations = [0] * len(runs)
         history: list[list[float]] = [[] for _ in runs]
         for it in range(max_iter + 1):
-            flat = _sum_vectors(rows.mapInPandas(_lloyd_pass(centres, measure, dim), "g array<double>"))
+            flat = sum_arrays(rows.mapInPandas(_lloyd_pass(centres, measure, dim), "g array<double>"))
             offset = 0
             updated = [False] * len(runs)
             for r, c in enumerate(centres):

@@ -181,7 +181,11 @@ def income_cross_validation(spark: SparkSession, root: str) -> DataFrame:
         foldCol="fold",
         parallelism=8,
     )
-    model = cv.fit(train)
+    train = train.persist()
+    try:
+        model = cv.fit(train)
+    finally:
+        train.unpersist()
     means = [float(m) for m in model.avgMetrics]
     best = max(range(len(means)), key=lambda i: (means[i], -CV_L2_VALUES[i]))
     rows = [
