@@ -101,11 +101,13 @@ def train(
     rows = df.select(*xs, F.col(y).cast("double").alias("__y")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = rows.count()
+        partitions = rows.rdd.getNumPartitions()
+        width = sum(s.dim for s in settings)
         weights = [np.zeros(s.dim) for s in settings]
         out: dict[tuple[int, int], np.ndarray] = {}
         for t in range(1, steps + 1):
             partial = rows.mapInPandas(_partial_gradients(settings, weights), "g array<double>, n bigint")
-            flat = sum_arrays(partial)
+            flat = sum_arrays(partial, width, partitions)
             offset = 0
             for m, s in enumerate(settings):
                 g = flat[offset : offset + s.dim] / max(n, 1)

@@ -158,12 +158,14 @@ def fit_runs(
                 new = np.array([v for _, v in best], dtype=float)
                 chosen[r] = new if chosen[r] is None else np.vstack([chosen[r], new])
         centres = [np.asarray(c, dtype=float) for c in chosen]
+        partitions = rows.rdd.getNumPartitions()
+        width = sum(len(c) * dim + len(c) + 1 for c in centres)
         moving = [True] * len(runs)
         measure = [True] * len(runs)
         iterations = [0] * len(runs)
         history: list[list[float]] = [[] for _ in runs]
         for it in range(max_iter + 1):
-            flat = sum_arrays(rows.mapInPandas(_lloyd_pass(centres, measure, dim), "g array<double>"))
+            flat = sum_arrays(rows.mapInPandas(_lloyd_pass(centres, measure, dim), "g array<double>"), width, partitions)
             offset = 0
             updated = [False] * len(runs)
             for r, c in enumerate(centres):
