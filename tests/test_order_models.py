@@ -36,7 +36,7 @@ def test_quantity_model_sse_is_the_least_squares_minimum(spark, small):
     ).fetchall()
     types = sorted({r[6] for r in rows})
     a = np.array([[float(v) for v in r[:6]] + [1.0 if r[6] == t else 0.0 for t in types] for r in rows])
-    # Centre and scale the columns so the reference solve is well conditioned; the column space is unchanged.
+    # Centre and scale the columns so the NumPy solve is well conditioned; the column space is unchanged.
     sd = a.std(axis=0)
     a = np.hstack([(a - a.mean(axis=0)) / np.where(sd == 0, 1.0, sd), np.ones((len(a), 1))])
     y = np.array([r[7] for r in rows], dtype=float)
