@@ -110,3 +110,30 @@ def test_holdout_split_is_reproducible_and_close(spark, small):
     n = a.count()
     share = a.where("split = 'test'").count() / n
     assert abs(share - 0.2) <= 3 * (0.16 / n) ** 0.5
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_delivery_time_summary(spark, data_root, folder):
+    import duckdb
+
+    root = os.path.join(data_root, folder)
+    got = {r.carrier: r for r in q.delivery_time_summary(spark, root).collect()}
+    con = duckdb.connect()
+    exact = con.execute(
+        f"""SELECT carrier, COUNT(*), COUNT(DISTINCT l.delivery_id), COUNT_IF(time_used >= 0),
+                   AVG(CASE WHEN time_used >= 0 THEN time_used END),
+                   list(time_used ORDER BY time_used) FILTER (WHERE time_used >= 0)
+            FROM '{root}/order_lines.parquet' l JOIN '{root}/deliveries.parquet' d ON l.delivery_id = d.delivery_id
+            GROUP BY carrier"""
+    ).fetchall()
+    assert set(got) == {r[0] for r in exact}
+    for carrier, lines, deliveries, timed, mean, values in exact:
+        g = got[carrier]
+        assert (g.lines, g.deliveries, g.timed_lines) == (lines, deliveries, timed)
+        if timed:
+            assert abs(g.mean_time_used - mean) <= 1e-9 * max(1.0, abs(mean))
+            for p, v in ((0.5, g.median_time_used), (0.9, g.p90_time_used)):
+                below = sum(1 for x in values if x < v) / timed
+                at_most = sum(1 for x in values if x <= v) / timed
+                tol = 0.01 + 1.0 / timed
+                assert below <= p + tol and at_most >= p - tol

@@ -175,3 +175,26 @@ def order_delivery_times(deliveries: DataFrame, lines: DataFrame, offers: DataFr
         .join(o, "vendor_item_id", "inner")
         .select("order_id", "serial_no", "vendor_item_id", "vendor_id", "price", "time_used")
     )
+
+
+def delivery_time_summary(deliveries: DataFrame, lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per carrier: delivered order lines, deliveries, and the time used by valid deliveries.
+
+    Lines join their delivery by id (a line without delivery matches none).
+    Times that are null or negative are left out of the time figures; the
+    median and 90th percentile are approximate quantiles (relative rank error
+    about 1 / ``accuracy``), computed with mergeable per-task summaries, so a
+    carrier with a very large share of lines is still aggregated partially.
+    """
+    d = deliveries.select("delivery_id", "carrier", "time_used")
+    joined = lines.select("delivery_id").join(d, "delivery_id", "inner")
+    valid = F.col("time_used").isNotNull() & (F.col("time_used") >= 0)
+    t = F.when(valid, F.col("time_used"))
+    return joined.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("delivery_id").alias("deliveries"),
+        F.count_if(valid).alias("timed_lines"),
+        F.avg(t).alias("mean_time_used"),
+        F.percentile_approx(t, 0.5, accuracy).alias("median_time_used"),
+        F.percentile_approx(t, 0.9, accuracy).alias("p90_time_used"),
+    )

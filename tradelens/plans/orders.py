@@ -243,3 +243,8 @@ def price_quantity_scaling(spark: SparkSession, root: str) -> DataFrame:
     mean, std = features.fit_standardizer(lines.where(F.col("split") == "train"), "x")
     z = features.apply_standardizer("x", mean, std)
     return lines.select("serial_no", "split", F.get(z, 0).alias("price_z"), F.get(z, 1).alias("quantity_z"))
+
+
+def delivery_time_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier: delivered lines, deliveries and the mean, median and 90th percentile of time used."""
+    return ops.delivery_time_summary(read_table(spark, root, "deliveries"), _lines(spark, root))
