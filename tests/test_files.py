@@ -31,3 +31,15 @@ def test_text_values_survive(spark, scratch):
     df = spark.createDataFrame([("a", ""), (" ", "NULL"), ("c", None), ('d,"e"', "x|y")], "contact_name string, email string")
     got = exports.export_table(spark, df, os.path.join(scratch, "c"), sep="|")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_generic_reader_schema_listing_and_text_lines(spark, small, scratch):
+    from tradelens.sources.generic import describe_schema, read_by_options, write_text_lines
+
+    df = read_by_options(spark, "parquet", os.path.join(small, "contacts.parquet"))
+    names = [(r.name, r.type) for r in describe_schema(spark, df).orderBy("position").collect()]
+    assert names == [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    out = os.path.join(scratch, "lines")
+    write_text_lines(df, ["id", "score"], out)
+    lines = read_by_options(spark, "text", out).collect()
+    assert len(lines) == df.count() and all("," in r.value for r in lines)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tradelens.ml import features, kmeans, metrics, tuning
 from tradelens.operators import retail
 from tradelens.session import job_dir, read_table
+from tradelens.sources.generic import write_text_lines
 
 # Start methods: "default" spreads the starts out (k-means++), "random" picks k rows at random.
 INIT_NAMES = ("default", "random")
@@ -47,11 +48,7 @@ def shop_segments(spark: SparkSession, root: str) -> DataFrame:
     segments = model.transform(shops).select(
         "shop", "quantity", "avg_price", F.col("cluster").cast("int").alias("cluster")
     )
-    lines = segments.select(
-        F.concat_ws(",", "shop", F.col("quantity").cast("string"), F.col("avg_price").cast("string"),
-                    F.col("cluster").cast("string")).alias("value")
-    )
-    lines.write.text(job_dir(spark, "shop-segments"))
+    write_text_lines(segments, ["shop", "quantity", "avg_price", "cluster"], job_dir(spark, "shop-segments"))
     return segments
 
 
