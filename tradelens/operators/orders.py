@@ -190,11 +190,19 @@ def delivery_time_summary(deliveries: DataFrame, lines: DataFrame, accuracy: int
     joined = lines.select("delivery_id").join(d, "delivery_id", "inner")
     valid = F.col("time_used").isNotNull() & (F.col("time_used") >= 0)
     t = F.when(valid, F.col("time_used"))
-    return joined.groupBy("carrier").agg(
+    figures = joined.groupBy("carrier").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("delivery_id").alias("deliveries"),
         F.count_if(valid).alias("timed_lines"),
         F.avg(t).alias("mean_time_used"),
         F.percentile_approx(t, 0.5, accuracy).alias("median_time_used"),
         F.percentile_approx(t, 0.9, accuracy).alias("p90_time_used"),
     )
+    # Distinct deliveries are counted in their own two-level aggregate: mixed with the
+    # quantile summaries in one aggregate, the distinct would expand every row and
+    # serialise the summaries once per row.
+    counted = joined.select("carrier", "delivery_id").distinct().groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("deliveries")
+    )
+    return figures.join(counted, "carrier").select(
+        "carrier", "lines", "deliveries", "timed_lines", "mean_time_used", "median_time_used", "p90_time_used"
+    )
