@@ -8,13 +8,12 @@ from pyspark.ml.classification import (
     OneVsRest,
     RandomForestClassifier,
 )
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelens.ml import metrics, tuning
+from tradelens.ml import kmeans, metrics, tuning
 from tradelens.operators.tables import split_by_hash
 from tradelens.session import job_dir, read_table
 from tradelens.sources import libsvm
@@ -107,33 +106,20 @@ def digit_cluster_purity(spark: SparkSession, root: str) -> DataFrame:
     return report.select("cost", "rms", "purity", "textbook_purity").limit(1)
 
 
-def _kmeans(k: int, seed: int, max_iter: int, init: str = "k-means||") -> KMeans:
-    return KMeans(k=k, seed=seed, maxIter=max_iter, initMode=init, featuresCol="v", predictionCol=f"c{k}_{seed}")
-
-
-def best_kmeans(df: DataFrame, k: int, seeds: list[int], max_iter: int, init: str = "k-means||"):
-    """Fit one k-means per seed (side by side) and keep the model with the lowest training cost."""
-    models = tuning.fit_many([_kmeans(k, s, max_iter, init) for s in seeds], df)
-    return min(models, key=lambda m: m.summary.trainingCost)
-
-
 def digit_cluster_study(spark: SparkSession, root: str) -> DataFrame:
-    """k-means with ten clusters (best of 20 seeded runs) compared with the true digit classes."""
+    """k-means with ten clusters (best of 20 seeded runs, all advancing in the same passes) against the classes."""
     digits = _digits(spark, root)
-    frame = digits.withColumn("v", array_to_vector("pixels"))
-    model = best_kmeans(frame, 10, list(range(1, 21)), 5000)
-    centres = [[float(x) for x in c] for c in model.clusterCenters()]
+    fits = kmeans.fit_runs(digits, "pixels", N_PIXELS, [kmeans.Run(10, seed) for seed in range(1, 21)], max_iter=5000)
+    best = min(fits, key=lambda f: f.cost)
+    centres = [[float(x) for x in c] for c in best.centres]
     return cluster_report(digits, centres, list(range(len(centres))))
 
 
 def digit_kmeans_k_sweep(spark: SparkSession, root: str) -> DataFrame:
-    """Within-cluster cost of digit k-means for k from 2 to 20."""
-    frame = _digits(spark, root).withColumn("v", array_to_vector("pixels"))
+    """Within-cluster cost of digit k-means for k from 2 to 20; one pass per iteration serves every k."""
     ks = list(range(2, 21))
-    models = tuning.fit_many([_kmeans(k, 1, 100) for k in ks], frame)
-    return metrics.rows_to_df(
-        spark, [{"k": k, "cost": float(m.summary.trainingCost)} for k, m in zip(ks, models)], "k int, cost double"
-    )
+    fits = kmeans.fit_runs(_digits(spark, root), "pixels", N_PIXELS, [kmeans.Run(k, 1) for k in ks], max_iter=100)
+    return metrics.rows_to_df(spark, [{"k": k, "cost": f.cost} for k, f in zip(ks, fits)], "k int, cost double")
 
 
 def _classifiers(tag_label: str = "label_d"):
