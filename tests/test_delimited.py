@@ -61,3 +61,10 @@ def test_bad_numbers_can_read_as_null(spark):
     df = spark.createDataFrame([("1,abc",), ("2,",), ("3,-7",), ("H,H",)], "value string")
     got = sorted(tuple(r) for r in classify(df, layout).where("status = 'kept'").select("id", "t").collect())
     assert got == [(1, None), (2, None), (3, -7)]
+
+
+def test_clean_text_removes_quotes_and_trims(spark):
+    from tradelens.functions.columns import clean_text
+
+    df = spark.createDataFrame([(' "a b" ',), ('""',), (None,)], "v string")
+    assert [r[0] for r in df.select(clean_text("v")).collect()] == ["a b", "", None]

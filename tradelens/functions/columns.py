@@ -53,16 +53,6 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
     return F.split(col_of(line), re.escape(sep), -1)
 
 
-def field(fields: Column, position: int) -> Column:
-    """Field at a 0-based position, null past the end."""
-    return F.get(fields, position)
-
-
-def to_number(c: Column | str, dtype: str) -> Column:
-    """Text to a number; null when the text is not a number of that type."""
-    return col_of(c).try_cast(dtype)
-
-
 def day_key(sold_at: Column | str) -> Column:
     """Day number ``yyyyMMdd`` from a digit timestamp ``yyyyMMddHHmmss``.
 
@@ -86,16 +76,6 @@ def clamp_negative_array(c: Column | str) -> Column:
     return F.transform(col_of(c), lambda v: F.greatest(v, F.lit(0.0)))
 
 
-def dot(a: Column | str, weights: Sequence[float]) -> Column:
-    """Dot product of an array column with a fixed weight vector."""
-    w = F.array(*[F.lit(float(x)) for x in weights])
-    return F.aggregate(F.zip_with(col_of(a), w, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def sigmoid(c: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-c))
-
-
 def hash_fraction(cols: Sequence[Column | str], seed: int) -> Column:
     """A uniform number in [0, 1) from a seeded 64-bit hash of the given columns.
 
