@@ -7,8 +7,8 @@ no unbounded streaming state.  Each micro-batch is reduced inside
 ``foreachBatch`` and written idempotently:
 
 * the order table is appended with only the serial numbers it does not hold
-  yet (an anti join against the table, pruned to the batch's sale days by
-  dynamic partition pruning, since the table is partitioned by sale day);
+  yet (an anti join against the table, whose scan is pruned to the sale-day
+  partitions present in the batch);
 * running totals are written as one pre-aggregated partial per micro-batch,
   in a folder named by the batch id; a replayed batch whose folder is
   already committed is skipped, so nothing is counted twice.  Reading the
@@ -77,7 +77,15 @@ def append_new_lines(batch: DataFrame, target: str, schema: T.StructType) -> Non
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(["serial_no"])
     if _exists(spark, target):
-        present = spark.read.schema(schema).parquet(target).select("sale_day", "serial_no")
+        # The batch's sale days (a calendar-bounded list) become a partition filter, so
+        # the lookup reads only the table partitions this batch can collide with.
+        days = [r[0] for r in fresh.select("sale_day").distinct().collect()]
+        present = (
+            spark.read.schema(schema)
+            .parquet(target)
+            .where(F.col("sale_day").isin(days))
+            .select("sale_day", "serial_no")
+        )
         fresh = fresh.join(present, ["sale_day", "serial_no"], "left_anti")
     # Range partitioning on (day, serial) keeps each day in few files while sampled
     # boundaries split a day that holds many lines across several tasks.
