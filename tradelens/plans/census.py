@@ -154,7 +154,7 @@ def income_classifier(spark: SparkSession, root: str) -> DataFrame:
     parts = _split(encoded)
     train = parts.where(F.col("split") == "train")
     test = parts.where(F.col("split") == "test")
-    model = LogisticRegression(regParam=0.01, elasticNetParam=0.0, maxIter=100, fitIntercept=True).fit(train)
+    model = LogisticRegression(regParam=0.01, elasticNetParam=0.0, maxIter=1000, fitIntercept=True).fit(train)
     scored = model.transform(test).select("label", F.get(vector_to_array("probability"), 1).alias("p"))
     roc, _ = metrics.exact_curve_areas(scored, "p", "label")
     table = metrics.threshold_table(scored, "p", "label")
