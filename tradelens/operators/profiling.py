@@ -85,15 +85,20 @@ def retailer_breakdown(orders: DataFrame, dimensions=RETAILER_DIMENSIONS) -> Dat
     )
 
 
-def retailer_cardinality_estimate(orders: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct customers, addresses and products per period (HyperLogLog++).
-
-    Each estimate has relative standard deviation ``relative_error``; the
-    sketch is fixed-size per group, so the cost does not grow with the
-    number of distinct values.
+def retailer_cardinality_estimate(orders: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct customers, addresses and products per period (HyperLogLog sketches).
+
+    Each column is summarised by a DataSketches HLL sketch with 2^``lg_k``
+    registers: relative standard error about 1.04 / sqrt(2^lg_k), 0.8% at the
+    default, and exact while a period has few distinct values.  The sketch is
+    fixed-size and mergeable, so partial sketches are combined across tasks
+    and a hot period costs no more memory than a small one.
     """
+    def estimate(c: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k))
+
     return orders.groupBy("period").agg(
-        F.approx_count_distinct("customer_code", relative_error).alias("customers"),
-        F.approx_count_distinct("address", relative_error).alias("addresses"),
-        F.approx_count_distinct("product_code", relative_error).alias("products"),
+        estimate("customer_code").alias("customers"),
+        estimate("address").alias("addresses"),
+        estimate("product_code").alias("products"),
     )
