@@ -125,7 +125,9 @@ def digit_kmeans_k_sweep(spark: SparkSession, root: str) -> DataFrame:
 def _classifiers(tag_label: str = "label_d"):
     lr = LogisticRegression(regParam=0.01, maxIter=100, featuresCol="v", labelCol=tag_label)
     return {
-        "one_vs_rest": OneVsRest(classifier=lr, featuresCol="v", labelCol=tag_label, predictionCol="pred_one_vs_rest"),
+        "one_vs_rest": OneVsRest(
+            classifier=lr, featuresCol="v", labelCol=tag_label, predictionCol="pred_one_vs_rest", parallelism=8
+        ),
         "tree": DecisionTreeClassifier(
             maxDepth=20, featuresCol="v", labelCol=tag_label, predictionCol="pred_tree",
             rawPredictionCol="raw_tree", probabilityCol="prob_tree", seed=7,
