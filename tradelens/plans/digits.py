@@ -73,28 +73,28 @@ def digit_centroid_confusion(spark: SparkSession, root: str) -> DataFrame:
     return out.select("label", "predicted", "n", "precision", "recall", f1.alias("f1"), "accuracy")
 
 
-def cluster_report(df: DataFrame, centres: list[list[float]], ids: list[int]) -> DataFrame:
-    """(label, cluster) counts over the 0..9 grid with cost, rms, purity and textbook purity repeated.
-
-    Each sample goes to its nearest centre (ties to the lower id).
-    """
+def cluster_summary(df: DataFrame, centres: list[list[float]], ids: list[int]) -> tuple[DataFrame, dict]:
+    """Samples assigned to their nearest centre (ties to the lower id), and cost, rms, purity, textbook purity."""
     scored = metrics.assign_nearest(df, "pixels", centres, ids, "cluster", "d2").select(
         F.col("label").cast("int").alias("label"), "cluster", "d2"
     )
     counts = scored.groupBy("label", "cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("d2").alias("cost"))
-    summary = metrics.purity_from_contingency(
+    row = metrics.purity_from_contingency(
         counts, extra=[F.sum("cost").alias("cost"), F.sum("n").alias("samples")]
     ).first()
-    rms = (summary.cost / summary.samples) ** 0.5 if summary.samples else None
+    rms = (row.cost / row.samples) ** 0.5 if row.samples else None
+    return scored, {"cost": row.cost, "rms": rms, "purity": row.purity, "textbook_purity": row.textbook_purity}
+
+
+def cluster_report(df: DataFrame, centres: list[list[float]], ids: list[int]) -> DataFrame:
+    """(label, cluster) counts over the 0..9 grid with cost, rms, purity and textbook purity repeated."""
+    scored, summary = cluster_summary(df, centres, ids)
     grid = _contingency(scored, "label", "cluster")
     return grid.select(
         "label",
         "cluster",
         F.col("n").cast("bigint").alias("n"),
-        F.lit(summary.cost).cast("double").alias("cost"),
-        F.lit(rms).cast("double").alias("rms"),
-        F.lit(summary.purity).cast("double").alias("purity"),
-        F.lit(summary.textbook_purity).cast("double").alias("textbook_purity"),
+        *[F.lit(summary[k]).cast("double").alias(k) for k in ("cost", "rms", "purity", "textbook_purity")],
     )
 
 
@@ -102,8 +102,8 @@ def digit_cluster_purity(spark: SparkSession, root: str) -> DataFrame:
     """Cost, RMS distance, purity and textbook purity of digits grouped around the class means."""
     digits = _digits(spark, root)
     ids, centres = class_means(digits)
-    report = cluster_report(digits, centres, ids)
-    return report.select("cost", "rms", "purity", "textbook_purity").limit(1)
+    _, summary = cluster_summary(digits, centres, ids)
+    return metrics.rows_to_df(spark, [summary], "cost double, rms double, purity double, textbook_purity double")
 
 
 def digit_cluster_study(spark: SparkSession, root: str) -> DataFrame:
