@@ -168,7 +168,8 @@ def order_delivery_times(deliveries: DataFrame, lines: DataFrame, offers: DataFr
     repeated lines and repeated offer versions multiply rows.
     """
     d = deliveries.select("delivery_id", "time_used")
-    ln = lines.select("order_id", "serial_no", "vendor_item_id", "price", "delivery_id")
+    # Delivery id 0 marks a line without a delivery; it never matches.
+    ln = lines.where(F.col("delivery_id") != 0).select("order_id", "serial_no", "vendor_item_id", "price", "delivery_id")
     o = offers.select("vendor_item_id", "vendor_id")
     return (
         d.join(ln, "delivery_id", "inner")

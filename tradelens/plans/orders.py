@@ -123,7 +123,7 @@ def top_vendor_items(spark: SparkSession, root: str) -> DataFrame:
 ORDER_DELIVERY_TIMES_SQL = """
 SELECT l.order_id, l.serial_no, l.vendor_item_id, o.vendor_id, l.price, d.time_used
 FROM deliveries d
-JOIN order_lines l ON d.delivery_id = l.delivery_id
+JOIN order_lines l ON d.delivery_id = l.delivery_id AND l.delivery_id <> 0
 JOIN vendor_offers o ON l.vendor_item_id = o.vendor_item_id
 """
 
