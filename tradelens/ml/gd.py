@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.ml.partials import sum_arrays
+from tradelens.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,7 @@ def train(
     """
     snaps = set(snapshots or [steps])
     xs = sorted({s.x for s in settings})
-    rows = df.select(*xs, F.col(y).cast("double").alias("__y")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = checkpointed(df.select(*xs, F.col(y).cast("double").alias("__y"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = rows.count()
         partitions = rows.rdd.getNumPartitions()

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.ml.partials import sum_arrays
+from tradelens.session import checkpointed
 
 MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -137,7 +138,9 @@ def fit_runs(
     df: DataFrame, x: str, dim: int, runs: Sequence[Run], max_iter: int = 20, tol: float = 1e-4
 ) -> list[Fit]:
     """Fit every run on the rows of ``df`` (array column ``x`` of length ``dim``)."""
-    rows = df.select(F.col(x).alias("x"), F.xxhash64(F.col(x)).alias("rk")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = checkpointed(df.select(F.col(x).alias("x"), F.xxhash64(F.col(x)).alias("rk"))).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     try:
         rows.count()
         chosen: list[np.ndarray | None] = [None] * len(runs)

@@ -15,10 +15,12 @@ from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
+from tradelens.session import checkpointed
+
 
 def fit_many(estimators: Sequence[Estimator], df: DataFrame, parallelism: int = 8) -> list[Model]:
-    """Fit every estimator on ``df`` (cached for the duration), in submission order."""
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit every estimator on ``df`` (checkpointed and cached for the duration), in submission order."""
+    cached = checkpointed(df, "fit-input").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cached.count()
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(estimators)))) as pool:

@@ -30,6 +30,21 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def checkpointed(df: DataFrame, name: str = "iteration-input") -> DataFrame:
+    """``df`` written as a Parquet table under the shared folder and read back, with its lineage cut.
+
+    Iterative jobs run many passes over their input; after this, a lost
+    executor's cached blocks are rebuilt from these files instead of from the
+    whole upstream plan.  Reading the files back also sizes the partitions by
+    bytes (``spark.sql.files.maxPartitionBytes``), whatever the upstream
+    shuffle left behind.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder, for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:16]}"
