@@ -42,9 +42,13 @@ def test_cancel_rate_streams_in_either_order(spark, small, scratch):
         pieces[i].write.parquet(os.path.join(folder, f"part{i}"))
         stream = jobs.read_stream(spark, os.path.join(folder, "*"), schema)
         if side == "c":
-            jobs.aggregate_stream(stream, jobs.cancels_per_order, f"{base}/cancels", f"{base}/cc")
+            jobs.aggregate_stream(
+                stream, jobs.cancels_per_order, f"{base}/cancels", f"{base}/cc", jobs.ORDER_CANCELS, compact_every=1
+            )
         else:
-            jobs.aggregate_stream(stream, jobs.lines_per_order_item, f"{base}/lines", f"{base}/lc")
+            jobs.aggregate_stream(
+                stream, jobs.lines_per_order_item, f"{base}/lines", f"{base}/lc", jobs.ORDER_ITEM_LINES, compact_every=1
+            )
     got = jobs.read_item_cancel_rate(spark, f"{base}/lines", f"{base}/cancels")
     assert_same_rows(got, small, order_plans.ITEM_CANCEL_RATE_SQL)
 
@@ -67,3 +71,19 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     jobs.write_partial(df.groupBy("day").agg(F.sum("quantity").alias("quantity")), 0, path)
     jobs.write_partial(df.groupBy("day").agg(F.sum("quantity").alias("quantity")), 0, path)
     assert spark.read.parquet(path).agg(F.sum("quantity")).first()[0] == 45.0
+
+
+def test_compaction_keeps_totals_and_is_idempotent(spark, small, scratch):
+    schema, folder, pieces = _landing(spark, small, scratch, "order_lines", 4)
+    partials, checkpoint = os.path.join(scratch, "partials"), os.path.join(scratch, "ckpt")
+    for i, piece in enumerate(pieces):
+        piece.write.parquet(os.path.join(folder, f"part{i}"))
+        stream = jobs.read_stream(spark, os.path.join(folder, "*"), schema)
+        jobs.aggregate_stream(stream, jobs.daily_item_partial, partials, checkpoint, jobs.DAILY_ITEM, compact_every=2)
+    jobs.compact(spark, partials, jobs.DAILY_ITEM)
+    jobs.compact(spark, partials, jobs.DAILY_ITEM)
+    bases = jobs._committed_ids(spark, os.path.join(partials, "_base"), "upto")
+    assert bases and bases[-1] == max(jobs._committed_ids(spark, partials, "batch"))
+    assert_same_rows(
+        jobs.read_daily_item_totals(spark, partials), small, streams.STREAMING_DAILY_ITEM_QUANTITY_SQL
+    )

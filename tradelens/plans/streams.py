@@ -37,7 +37,9 @@ def streaming_daily_item_quantity(spark: SparkSession, root: str) -> DataFrame:
     """Running units and line counts per sale day and vendor item, late lines included."""
     stream, _ = _stream(spark, root, "order_lines")
     base = job_dir(spark, "daily-item-stream")
-    jobs.aggregate_stream(stream, jobs.daily_item_partial, f"{base}/partials", f"{base}/checkpoint")
+    jobs.aggregate_stream(
+        stream, jobs.daily_item_partial, f"{base}/partials", f"{base}/checkpoint", jobs.DAILY_ITEM
+    )
     return jobs.read_daily_item_totals(spark, f"{base}/partials")
 
 
@@ -45,7 +47,9 @@ def streaming_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Running units per day over shop sales as they arrive."""
     stream, _ = _stream(spark, root, "shop_sales")
     base = job_dir(spark, "daily-sales-stream")
-    jobs.aggregate_stream(stream, jobs.daily_sales_partial, f"{base}/partials", f"{base}/checkpoint")
+    jobs.aggregate_stream(
+        stream, jobs.daily_sales_partial, f"{base}/partials", f"{base}/checkpoint", jobs.DAILY_SALES
+    )
     return jobs.read_daily_sales(spark, f"{base}/partials")
 
 
@@ -54,6 +58,10 @@ def streaming_item_cancel_rate(spark: SparkSession, root: str) -> DataFrame:
     lines, _ = _stream(spark, root, "order_lines")
     cancels, _ = _stream(spark, root, "order_cancels")
     base = job_dir(spark, "cancel-rate-stream")
-    jobs.aggregate_stream(lines, jobs.lines_per_order_item, f"{base}/lines", f"{base}/lines-checkpoint")
-    jobs.aggregate_stream(cancels, jobs.cancels_per_order, f"{base}/cancels", f"{base}/cancels-checkpoint")
+    jobs.aggregate_stream(
+        lines, jobs.lines_per_order_item, f"{base}/lines", f"{base}/lines-checkpoint", jobs.ORDER_ITEM_LINES
+    )
+    jobs.aggregate_stream(
+        cancels, jobs.cancels_per_order, f"{base}/cancels", f"{base}/cancels-checkpoint", jobs.ORDER_CANCELS
+    )
     return jobs.read_item_cancel_rate(spark, f"{base}/lines", f"{base}/cancels")

@@ -11,8 +11,9 @@ no unbounded streaming state.  Each micro-batch is reduced inside
   partitions present in the batch);
 * running totals are written as one pre-aggregated partial per micro-batch,
   in a folder named by the batch id; a replayed batch whose folder is
-  already committed is skipped, so nothing is counted twice.  Reading the
-  totals sums the partials per key, a small aggregate.
+  already committed is skipped, so nothing is counted twice.  Every so many
+  batches the partials are folded into a base table; reading the totals sums
+  the newest base and the partials after it per key.
 
 The checkpoint folder holds the stream's progress, so a restart resumes
 after the last committed batch.
@@ -21,6 +22,7 @@ after the last committed batch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +66,76 @@ def write_partial(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(target)
 
 
+def _committed_ids(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Ids of the committed ``<prefix>=<id>`` folders directly under ``path``."""
+    if not _exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{prefix}="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+@dataclass(frozen=True)
+class Totals:
+    """Shape of a running total: the partial's schema, its key columns and the columns that add up."""
+
+    schema: str
+    keys: tuple[str, ...]
+    sums: tuple[str, ...]
+
+
+def read_totals(spark: SparkSession, partials: str, spec: Totals) -> DataFrame:
+    """Totals per key: the newest compacted base plus every partial written after it.
+
+    Partials are pruned by their ``batch`` folder, so only batches newer than
+    the base are read.  ``_base`` starts with an underscore, so reading the
+    partials folder never picks it up.
+    """
+    bases = _committed_ids(spark, f"{partials}/_base", "upto")
+    upto = bases[-1] if bases else -1
+    parts = []
+    if _exists(spark, partials):
+        batches = spark.read.schema(f"{spec.schema}, batch bigint").parquet(partials)
+        parts.append(batches.where(F.col("batch") > upto).drop("batch"))
+    if bases:
+        parts.append(spark.read.schema(spec.schema).parquet(f"{partials}/_base/upto={upto}"))
+    if not parts:
+        return spark.createDataFrame([], spec.schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy(*spec.keys).agg(*[F.sum(c).alias(c) for c in spec.sums])
+
+
+def compact(spark: SparkSession, partials: str, spec: Totals) -> None:
+    """Fold the committed partials into a new base ``_base/upto=<last batch>``.
+
+    Readers then skip every partial the base covers.  Nothing is removed:
+    older bases and partials stay where they are, and a compaction whose base
+    is already committed writes nothing.
+    """
+    done = _committed_ids(spark, partials, "batch")
+    bases = _committed_ids(spark, f"{partials}/_base", "upto")
+    if not done or (bases and bases[-1] >= done[-1]):
+        return
+    last, upto = done[-1], (bases[-1] if bases else -1)
+    rows = (
+        spark.read.schema(f"{spec.schema}, batch bigint")
+        .parquet(partials)
+        .where((F.col("batch") > upto) & (F.col("batch") <= last))
+        .drop("batch")
+    )
+    if bases:
+        rows = rows.unionByName(spark.read.schema(spec.schema).parquet(f"{partials}/_base/upto={upto}"))
+    totals = rows.groupBy(*spec.keys).agg(*[F.sum(c).alias(c) for c in spec.sums])
+    totals.write.mode("overwrite").parquet(f"{partials}/_base/upto={last}")
+
+
 # Order ingest -----------------------------------------------------------------------------------
 
 ORDER_COLUMNS = (
@@ -110,6 +182,14 @@ def read_order_table(spark: SparkSession, target: str, schema: T.StructType) ->
 
 # Running totals -----------------------------------------------------------------------------------
 
+DAILY_ITEM = Totals("sale_day int, vendor_item_id bigint, units bigint, lines bigint", ("sale_day", "vendor_item_id"),
+                    ("units", "lines"))
+DAILY_SALES = Totals("day bigint, quantity double", ("day",), ("quantity",))
+ORDER_ITEM_LINES = Totals("order_id bigint, vendor_item_id bigint, lines bigint", ("order_id", "vendor_item_id"),
+                          ("lines",))
+ORDER_CANCELS = Totals("order_id bigint, cancels bigint, duty_cancels bigint", ("order_id",),
+                       ("cancels", "duty_cancels"))
+
 
 def daily_item_partial(batch: DataFrame) -> DataFrame:
     """Units and lines per (sale day, vendor item) within one batch."""
@@ -123,34 +203,37 @@ def daily_sales_partial(batch: DataFrame) -> DataFrame:
     return batch.groupBy(day_key("sold_at").alias("day")).agg(F.sum("quantity").alias("quantity"))
 
 
-def aggregate_stream(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], partials: str, checkpoint: str) -> None:
-    """Reduce every batch with ``reduce`` and keep the partial results under ``partials``."""
+def aggregate_stream(
+    stream: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    partials: str,
+    checkpoint: str,
+    spec: Totals | None = None,
+    compact_every: int = 50,
+) -> None:
+    """Reduce every batch with ``reduce`` and keep the partial results under ``partials``.
+
+    With a ``spec``, every ``compact_every`` batches the partials are folded
+    into a base, so reading the totals stays proportional to recent batches.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_partial(reduce(batch), batch_id, partials)
+        if spec is not None and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, partials, spec)
 
     run_available(stream, handle, checkpoint)
 
 
 def read_daily_item_totals(spark: SparkSession, partials: str) -> DataFrame:
-    schema = "sale_day int, vendor_item_id bigint, units bigint, lines bigint, batch bigint"
-    return (
-        spark.read.schema(schema)
-        .parquet(partials)
-        .groupBy("sale_day", "vendor_item_id")
-        .agg(F.sum("units").cast("bigint").alias("units"), F.sum("lines").cast("bigint").alias("lines"))
+    return read_totals(spark, partials, DAILY_ITEM).select(
+        "sale_day", "vendor_item_id", F.col("units").cast("bigint").alias("units"),
+        F.col("lines").cast("bigint").alias("lines"),
     )
 
 
 def read_daily_sales(spark: SparkSession, partials: str) -> DataFrame:
-    schema = "day bigint, quantity double, batch bigint"
-    return (
-        spark.read.schema(schema)
-        .parquet(partials)
-        .groupBy("day")
-        .agg(F.sum("quantity").alias("quantity"))
-        .orderBy("day")
-    )
+    return read_totals(spark, partials, DAILY_SALES).orderBy("day")
 
 
 # Cancellation rates over two streams -----------------------------------------------------------------
@@ -174,21 +257,8 @@ def read_item_cancel_rate(spark: SparkSession, line_partials: str, cancel_partia
     A line of an order with k cancellation rows counts max(k, 1) joined rows,
     so the left-join fan-out is reproduced without listing it.
     """
-    lines = (
-        spark.read.schema("order_id bigint, vendor_item_id bigint, lines bigint, batch bigint")
-        .parquet(line_partials)
-        .groupBy("order_id", "vendor_item_id")
-        .agg(F.sum("lines").alias("lines"))
-    )
-    if _exists(spark, cancel_partials):
-        cancels = (
-            spark.read.schema("order_id bigint, cancels bigint, duty_cancels bigint, batch bigint")
-            .parquet(cancel_partials)
-            .groupBy("order_id")
-            .agg(F.sum("cancels").alias("cancels"), F.sum("duty_cancels").alias("duty_cancels"))
-        )
-    else:
-        cancels = spark.createDataFrame([], "order_id bigint, cancels bigint, duty_cancels bigint")
+    lines = read_totals(spark, line_partials, ORDER_ITEM_LINES)
+    cancels = read_totals(spark, cancel_partials, ORDER_CANCELS)
     joined = lines.join(cancels, "order_id", "left")
     per_item = joined.groupBy("vendor_item_id").agg(
         F.sum(F.col("lines") * zero_if_null("duty_cancels", 0)).cast("bigint").alias("cancel_rows"),
