@@ -71,7 +71,7 @@ def test_kmeans_sweep_and_study_laws(spark, small):
 
 def test_libsvm_round_trip_is_exact(spark, small):
     got = sorted((r.label, tuple(r.features)) for r in d.digit_libsvm_round_trip(spark, small).collect())
-    _, rows = duckdb_rows(small, "SELECT CAST(label AS DOUBLE), pixels FROM digit_samples")
+    _, rows = duckdb_rows(small, d.DIGIT_LIBSVM_ROUND_TRIP_SQL)
     assert got == sorted((r[0], tuple(r[1])) for r in rows)
 
 

@@ -174,6 +174,9 @@ def digit_classifier_comparison(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+DIGIT_LIBSVM_ROUND_TRIP_SQL = "SELECT CAST(label AS DOUBLE) AS label, pixels AS features FROM digit_samples"
+
+
 def digit_libsvm_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digit samples written as sparse labelled text and read back as dense 16-value arrays."""
     digits = _digits(spark, root).select(F.col("label").cast("double").alias("label"), "pixels")
