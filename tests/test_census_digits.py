@@ -90,3 +90,40 @@ def test_classifier_comparison_laws(spark, small):
     assert {r.model for r in rows} == {"one_vs_rest", "tree", "forest"}
     assert len({r.test_rows for r in rows}) == 1
     assert all(0 <= r.accuracy <= 1 and 0 <= r.weighted_f1 <= 1 for r in rows)
+
+
+# A recorded class x cluster contingency table of 10,992 pen-digit samples (rows: class 0-9, columns: cluster 0-9).
+RECORDED_CONTINGENCY = [
+    [1, 379, 14, 7, 2, 713, 0, 0, 25, 2],
+    [333, 0, 9, 1, 642, 0, 88, 0, 0, 70],
+    [1130, 0, 0, 0, 14, 0, 0, 0, 0, 0],
+    [1, 0, 0, 1, 24, 0, 1027, 0, 0, 2],
+    [1, 0, 51, 1046, 13, 0, 1, 0, 0, 32],
+    [0, 0, 6, 0, 0, 0, 235, 624, 3, 187],
+    [0, 0, 1052, 3, 0, 0, 0, 1, 0, 0],
+    [903, 0, 1, 1, 154, 0, 78, 4, 1, 0],
+    [32, 433, 6, 0, 0, 16, 106, 22, 436, 4],
+    [9, 0, 1, 88, 82, 11, 199, 0, 1, 664],
+]
+
+
+def test_purity_of_the_recorded_table(spark):
+    from tradelens.ml import metrics
+
+    rows = [(a, b, n) for a, row in enumerate(RECORDED_CONTINGENCY) for b, n in enumerate(row)]
+    counts = spark.createDataFrame(rows, "label int, cluster int, n bigint")
+    assert sum(n for _, _, n in rows) == 10992
+    got = metrics.purity_from_contingency(counts).first()
+    assert round(got.purity, 6) == 0.667213
+    assert round(got.textbook_purity, 6) == 0.706605
+
+
+def test_standardize_and_frequency_index_examples(spark):
+    from tradelens.ml import features
+
+    df = spark.createDataFrame([([1.0, 5.0],), ([2.0, 5.0],), ([3.0, 5.0],)], "x array<double>")
+    got = [r.z for r in features.standardize_array(df, "x", "z").collect()]
+    assert sorted(got) == [[-1.0, 0.0], [0.0, 0.0], [1.0, 0.0]]
+    letters = spark.createDataFrame([("c",), ("c",), ("b",), ("a",)], "v string")
+    index = {r.v: r.idx for r in features.category_table(letters, "v").collect()}
+    assert index == {"c": 0, "a": 1, "b": 2}
