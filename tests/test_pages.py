@@ -89,3 +89,35 @@ def test_tree_nodes_form_a_tree(spark, small):
     children = [c for n in nodes if not n.is_leaf for c in (n.left_child, n.right_child)]
     assert len(children) == len(set(children)) and set(children) <= ids
     assert len(ids - set(children)) == 1
+
+
+def _scaled_category(root):
+    _, rows = duckdb_rows(
+        root,
+        "SELECT replace(category, '\"', ''), list_transform(metrics, lambda v: COALESCE(v, 0.0)), label FROM page_features",
+    )
+    cats = sorted({r[0] for r in rows})
+    feats = np.array([[1.0 if r[0] == c else 0.0 for c in cats] + list(r[1]) for r in rows], dtype=float)
+    sd = feats.std(axis=0, ddof=1)
+    scaled = np.where(sd > 0, (feats - feats.mean(axis=0)) / np.where(sd > 0, sd, 1.0), 0.0)
+    return scaled, np.array([r[2] for r in rows], dtype=float)
+
+
+def _roc_of_weights(x, y, w):
+    pred = (x @ w > 0).astype(float)
+    tpr = ((pred == 1) & (y == 1)).sum() / (y == 1).sum()
+    fpr = ((pred == 1) & (y == 0)).sum() / (y == 0).sum()
+    return (1 + tpr - fpr) / 2
+
+
+def test_gradient_sweeps_match_brute_force(spark, small):
+    x, y = _scaled_category(small)
+    l2 = {r.l2: r.roc_area for r in q.page_logistic_l2_sweep(spark, small).collect()}
+    for lam, roc in l2.items():
+        assert abs(roc - _roc_of_weights(x, y, _numpy_gd(x, y, "logistic", 10, l2=lam))) < 1e-12
+    steps = {r.step_size: r.roc_area for r in q.page_logistic_step_sweep(spark, small).collect()}
+    for a, roc in steps.items():
+        assert abs(roc - _roc_of_weights(x, y, _numpy_gd(x, y, "logistic", 10, step=a))) < 1e-12
+    its = {r.iterations: r.roc_area for r in q.page_logistic_iteration_sweep(spark, small).collect()}
+    for n, roc in its.items():
+        assert abs(roc - _roc_of_weights(x, y, _numpy_gd(x, y, "logistic", n))) < 1e-12
