@@ -121,3 +121,32 @@ def test_gradient_sweeps_match_brute_force(spark, small):
     its = {r.iterations: r.roc_area for r in q.page_logistic_iteration_sweep(spark, small).collect()}
     for n, roc in its.items():
         assert abs(roc - _roc_of_weights(x, y, _numpy_gd(x, y, "logistic", n))) < 1e-12
+
+
+def _scores(y, pred):
+    from tradelens.ml.metrics import scores_from_counts
+
+    tp = int(((pred == 1) & (y == 1)).sum())
+    fp = int(((pred == 1) & (y == 0)).sum())
+    fn = int(((pred == 0) & (y == 1)).sum())
+    tn = int(((pred == 0) & (y == 0)).sum())
+    return scores_from_counts(tp, fp, fn, tn)
+
+
+def test_classifier_comparison_rows_match_brute_force(spark, small):
+    x, y = _page_arrays(small)
+    got = {r.model: r for r in q.page_classifier_comparison(spark, small).collect()}
+    xp = np.maximum(x, 0.0)
+    log_prior = np.log(np.array([(y == c).sum() + 1.0 for c in (0, 1)]) / (len(y) + 2.0))
+    sums = np.array([xp[y == c].sum(axis=0) for c in (0, 1)])
+    log_theta = np.log((sums + 1.0) / (sums.sum(axis=1, keepdims=True) + x.shape[1]))
+    post = log_prior[None, :] + xp @ log_theta.T
+    expected = {
+        "logistic": (x @ _numpy_gd(x, y, "logistic", 10) > 0).astype(float),
+        "svm": (x @ _numpy_gd(x, y, "hinge", 10, l2=0.01) > 0).astype(float),
+        "naive_bayes": (post[:, 1] > post[:, 0]).astype(float),
+    }
+    for name, pred in expected.items():
+        want = _scores(y, pred)
+        for key in ("accuracy", "roc_area", "pr_area"):
+            assert abs(getattr(got[name], key) - want[key]) < 1e-9, (name, key)
