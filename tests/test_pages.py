@@ -150,3 +150,34 @@ def test_classifier_comparison_rows_match_brute_force(spark, small):
         want = _scores(y, pred)
         for key in ("accuracy", "roc_area", "pr_area"):
             assert abs(getattr(got[name], key) - want[key]) < 1e-9, (name, key)
+
+
+def _bayes_predict(feats, y, lam):
+    log_prior = np.log(np.array([(y == c).sum() + lam for c in (0, 1)]) / (len(y) + 2.0 * lam))
+    sums = np.array([feats[y == c].sum(axis=0) for c in (0, 1)])
+    log_theta = np.log((sums + lam) / (sums.sum(axis=1, keepdims=True) + feats.shape[1] * lam))
+    post = log_prior[None, :] + feats @ log_theta.T
+    return (post[:, 1] > post[:, 0]).astype(float)
+
+
+def test_feature_sets_and_smoothing_match_brute_force(spark, small):
+    x, y = _page_arrays(small)
+    sc, _ = _scaled_category(small)
+    _, rows = duckdb_rows(small, "SELECT replace(category, '\"', '') FROM page_features")
+    cats = sorted({r[0] for r in rows})
+    cat = np.array([[1.0 if r[0] == c else 0.0 for c in cats] for r in rows])
+    sd = x.std(axis=0, ddof=1)
+    scaled = np.where(sd > 0, (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1.0), 0.0)
+    expected = {
+        "logistic_raw": (x @ _numpy_gd(x, y, "logistic", 10) > 0).astype(float),
+        "logistic_scaled": (scaled @ _numpy_gd(scaled, y, "logistic", 10) > 0).astype(float),
+        "logistic_scaled_category": (sc @ _numpy_gd(sc, y, "logistic", 10) > 0).astype(float),
+        "bayes_category": _bayes_predict(cat, y, 1.0),
+    }
+    got = {r.model: r for r in q.page_feature_set_comparison(spark, small).collect()}
+    for name, pred in expected.items():
+        want = _scores(y, pred)
+        assert abs(got[name].accuracy - want["accuracy"]) < 1e-9, name
+        assert abs(got[name].roc_area - want["roc_area"]) < 1e-9, name
+    for r in q.page_bayes_smoothing_sweep(spark, small).collect():
+        assert abs(r.roc_area - _scores(y, _bayes_predict(cat, y, r.smoothing))["roc_area"]) < 1e-9
