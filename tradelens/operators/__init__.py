@@ -1,0 +1 @@
+"""Relational operators: joins, grouped aggregates, grouping sets, upserts and seeded splits."""
