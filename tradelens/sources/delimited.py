@@ -141,7 +141,7 @@ class IngestResult:
     def counts(self, spark: SparkSession) -> DataFrame:
         """Line counts by status, plus ``raw`` (all lines)."""
         by_status = self._all(spark).groupBy("status").agg(F.count(F.lit(1)).alias("lines"))
-        total = self._all(spark).agg(F.count(F.lit(1)).alias("lines")).select(F.lit("raw").alias("status"), "lines")
+        total = by_status.agg(F.sum("lines").cast("bigint").alias("lines")).select(F.lit("raw").alias("status"), "lines")
         return by_status.unionByName(total)
 
 
