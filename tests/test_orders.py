@@ -137,3 +137,9 @@ def test_delivery_time_summary(spark, data_root, folder):
                 at_most = sum(1 for x in values if x <= v) / timed
                 tol = 0.01 + 1.0 / timed
                 assert below <= p + tol and at_most >= p - tol
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_vendor_item_price_changes_match_sql(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    assert_same_rows(q.vendor_item_price_changes(spark, root), root, q.VENDOR_ITEM_PRICE_CHANGES_SQL)

@@ -27,3 +27,32 @@ def current_offers(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return upsert_latest(
         None if current is None else current.select(*cols), incoming.select(*cols), "vendor_item_id", version_order()
     )
+
+
+def price_changes(prices: DataFrame) -> DataFrame:
+    """Per vendor item: changes, changes with a price, first and last price by change time, min and max price.
+
+    First and last come from ``min``/``max`` of a (time, price) struct over the
+    priced changes, ties on time going to the higher price; the struct
+    aggregates are combined partially per task, so an item that changes price
+    very often never needs all its changes in one place.
+    """
+    priced = F.col("price").isNotNull()
+    stamp = F.when(priced, F.struct(F.col("changed_at"), F.col("price")))
+    first = F.struct(F.col("changed_at"), (-F.col("price")).alias("neg"))
+    return prices.groupBy("vendor_item_id").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if(priced).alias("priced_changes"),
+        F.min(F.when(priced, first)).alias("first"),
+        F.max(stamp).alias("last"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    ).select(
+        "vendor_item_id",
+        "changes",
+        "priced_changes",
+        (-F.col("first.neg")).alias("first_price"),
+        F.col("last.price").alias("last_price"),
+        "min_price",
+        "max_price",
+    )

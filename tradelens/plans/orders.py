@@ -248,3 +248,29 @@ def price_quantity_scaling(spark: SparkSession, root: str) -> DataFrame:
 def delivery_time_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per carrier: delivered lines, deliveries and the mean, median and 90th percentile of time used."""
     return ops.delivery_time_summary(read_table(spark, root, "deliveries"), _lines(spark, root))
+
+
+VENDOR_ITEM_PRICE_CHANGES_SQL = """
+WITH ranked AS (
+  SELECT vendor_item_id, price,
+         ROW_NUMBER() OVER (PARTITION BY vendor_item_id ORDER BY changed_at, price DESC) AS first_rank,
+         ROW_NUMBER() OVER (PARTITION BY vendor_item_id ORDER BY changed_at DESC, price DESC) AS last_rank
+  FROM price_history WHERE price IS NOT NULL
+), ends AS (
+  SELECT vendor_item_id, MAX(CASE WHEN first_rank = 1 THEN price END) AS first_price,
+         MAX(CASE WHEN last_rank = 1 THEN price END) AS last_price
+  FROM ranked GROUP BY vendor_item_id
+)
+SELECT p.vendor_item_id, CAST(COUNT(*) AS BIGINT) AS changes, CAST(COUNT(p.price) AS BIGINT) AS priced_changes,
+       ANY_VALUE(e.first_price) AS first_price, ANY_VALUE(e.last_price) AS last_price,
+       MIN(p.price) AS min_price, MAX(p.price) AS max_price
+FROM price_history p LEFT JOIN ends e ON p.vendor_item_id = e.vendor_item_id
+GROUP BY p.vendor_item_id
+"""
+
+
+def vendor_item_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per vendor item: how often its price changed, its first and last price, and its price range."""
+    from tradelens.operators.offers import price_changes
+
+    return price_changes(read_table(spark, root, "price_history"))
