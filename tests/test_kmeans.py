@@ -12,18 +12,18 @@ def _points(spark):
 
 def test_runs_report_the_cost_of_their_final_centres(spark):
     df, pts = _points(spark)
-    runs = [kmeans.Run(3, s, init) for init in ("default", "random") for s in (1, 2, 3)] + [kmeans.Run(2, 1)]
+    runs = [kmeans.Run(3, s, init) for init in ("default", "plus_plus", "random") for s in (1, 2, 3)] + [kmeans.Run(2, 1)]
     fits = kmeans.fit_runs(df, "x", 2, runs, max_iter=30)
     for f in fits:
         d = ((pts[:, None, :] - f.centres[None]) ** 2).sum(axis=2).min(axis=1).sum()
         assert abs(d - f.cost) <= 1e-9 * max(d, 1.0)
         assert all(b <= a * (1 + 1e-12) for a, b in zip(f.costs_by_iteration, f.costs_by_iteration[1:]))
-    assert min(f.cost for f in fits[:6]) < 0.2 * fits[-1].cost
+    assert min(f.cost for f in fits[:9]) < 0.2 * fits[-1].cost
 
 
 def test_runs_do_not_depend_on_partitioning(spark):
     df, _ = _points(spark)
-    runs = [kmeans.Run(3, 7), kmeans.Run(3, 7, "random")]
+    runs = [kmeans.Run(3, 7), kmeans.Run(3, 7, "plus_plus"), kmeans.Run(3, 7, "random")]
     a = kmeans.fit_runs(df.coalesce(1), "x", 2, runs)
     b = kmeans.fit_runs(df.repartition(5), "x", 2, runs)
     for fa, fb in zip(a, b):

@@ -13,12 +13,18 @@ key from a hash of its values, and the random numbers a run draws for a row
 come from mixing that key with the run's seed.
 
 * ``random`` start: the k rows with the smallest draws.
-* ``default`` (spread-out) start: k-means++, one centre per round, each row
-  chosen with probability proportional to its squared distance to the
-  centres chosen so far (an exponential race: the smallest -ln(u) / d^2 wins).
+* ``plus_plus`` start: k-means++, one centre per pass, each row chosen with
+  probability proportional to its squared distance to the centres chosen so
+  far (an exponential race: the smallest -ln(u) / d^2 wins).
+* ``default`` (spread-out) start: k-means||, as ``pyspark.ml`` does by
+  default: a first centre, then two steps that each draw every row with
+  probability 2k d^2 / cost (about 2k rows per step), then a weighted
+  k-means++ over those few candidates on the driver.  It takes a fixed
+  number of passes (six) whatever k is.
 
-Each partition offers only its best candidates per run, so a start moves at
-most (partitions x runs x k) rows to the driver.  A run stops when no centre
+For ``random`` and ``plus_plus`` each partition offers only its best
+candidates per run; k-means|| draws about 4k + 1 candidates per run in
+expectation.  A run stops when no centre
 moves more than ``tol``, or after ``max_iter`` iterations; an empty cluster
 keeps its centre.
 """
@@ -44,7 +50,7 @@ MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 class Run:
     k: int
     seed: int
-    init: str = "default"
+    init: str = "default"  # "default" (k-means||), "plus_plus" or "random"
 
 
 @dataclass
@@ -105,6 +111,131 @@ def _candidates(runs: Sequence[Run], chosen: list[np.ndarray | None], rnd: int,
     return run
 
 
+def _costs(par: list[int], chosen: list[np.ndarray | None], dim: int):
+    """mapInPandas function: per partition, each listed run's sum of squared distances to its centres so far."""
+
+    def run(batches):
+        acc = np.zeros(len(par))
+        seen = False
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = _matrix(pdf, dim)
+            seen = True
+            for i, r in enumerate(par):
+                acc[i] += _sq_dist(x, chosen[r]).min(axis=1).sum()
+        if seen:
+            yield pd.DataFrame({"g": [acc.tolist()]})
+
+    return run
+
+
+def _oversample(par: list[int], runs: Sequence[Run], chosen: list[np.ndarray | None], phi: np.ndarray, step: int,
+                dim: int):
+    """mapInPandas function: rows drawn with probability 2k d^2 / phi for each listed run (one k-means|| step)."""
+
+    def run(batches):
+        out_run, out_x = [], []
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = _matrix(pdf, dim)
+            keys = pdf["rk"].to_numpy().astype(np.int64).view(np.uint64)
+            for i, r in enumerate(par):
+                if phi[i] <= 0:
+                    continue
+                d2 = _sq_dist(x, chosen[r]).min(axis=1)
+                u = _mix(keys, runs[r].seed, 1000 + step)
+                for j in np.nonzero(u < 2.0 * runs[r].k * d2 / phi[i])[0]:
+                    out_run.append(r)
+                    out_x.append(x[j].tolist())
+        if out_run:
+            yield pd.DataFrame({"run": out_run, "x": out_x})
+
+    return run
+
+
+def _nearest_counts(par: list[int], cands: list[np.ndarray], dim: int):
+    """mapInPandas function: per partition, for each listed run, rows nearest to each of its candidates."""
+
+    def run(batches):
+        acc = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = _matrix(pdf, dim)
+            v = np.concatenate(
+                [np.bincount(_sq_dist(x, cands[r]).argmin(axis=1), minlength=len(cands[r])) for r in par]
+            ).astype(float)
+            acc = v if acc is None else acc + v
+        if acc is not None:
+            yield pd.DataFrame({"g": [acc.tolist()]})
+
+    return run
+
+
+def _weighted_plus_plus(cands: np.ndarray, weights: np.ndarray, k: int, seed: int, iterations: int = 30) -> np.ndarray:
+    """k centres from weighted candidates: k-means++ draws, then weighted Lloyd steps (all on the driver)."""
+    rng = np.random.default_rng(seed)
+    n = len(cands)
+    w = np.maximum(weights, 0.0)
+    if w.sum() == 0:
+        w = np.ones(n)
+    picks = [int(rng.choice(n, p=w / w.sum()))]
+    d2 = ((cands - cands[picks[0]]) ** 2).sum(axis=1)
+    while len(picks) < k:
+        p = w * d2
+        p = p / p.sum() if p.sum() > 0 else w / w.sum()
+        i = int(rng.choice(n, p=p))
+        picks.append(i)
+        d2 = np.minimum(d2, ((cands - cands[i]) ** 2).sum(axis=1))
+    centres = cands[picks].copy()
+    for _ in range(iterations):
+        a = _sq_dist(cands, centres).argmin(axis=1)
+        for j in range(k):
+            m = a == j
+            if w[m].sum() > 0:
+                centres[j] = (w[m, None] * cands[m]).sum(axis=0) / w[m].sum()
+    return centres
+
+
+PARALLEL_STEPS = 2
+
+
+def _parallel_starts(rows: DataFrame, runs: Sequence[Run], chosen: list[np.ndarray | None], dim: int,
+                     width_limit: int) -> None:
+    """Complete the k-means|| starts of the ``default`` runs, whose first centre is already in ``chosen``."""
+    par = [r for r, spec in enumerate(runs) if spec.init == "default"]
+    if not par:
+        return
+    partitions = rows.rdd.getNumPartitions()
+    for step in range(1, PARALLEL_STEPS + 1):
+        phi = sum_arrays(rows.mapInPandas(_costs(par, chosen, dim), "g array<double>"), len(par), partitions)
+        drawn = rows.mapInPandas(
+            _oversample(par, runs, chosen, phi, step, dim), "run int, x array<double>"
+        ).collect()
+        for r in par:
+            new = [c.x for c in drawn if c.run == r]
+            if new:
+                chosen[r] = np.vstack([chosen[r], np.array(new, dtype=float)])
+    # Candidates in a fixed order, so the driver-side draws do not depend on partitioning.
+    for r in par:
+        c = np.unique(chosen[r], axis=0)
+        chosen[r] = c[np.lexsort(c.T[::-1])]
+    width = sum(len(chosen[r]) for r in par)
+    counts = sum_arrays(rows.mapInPandas(_nearest_counts(par, chosen, dim), "g array<double>"), width, partitions)
+    offset = 0
+    for r in par:
+        n = len(chosen[r])
+        weights = counts[offset : offset + n]
+        offset += n
+        if n <= runs[r].k:
+            extra = runs[r].k - n
+            chosen[r] = np.vstack([chosen[r]] + [chosen[r][:1]] * extra) if extra else chosen[r]
+        else:
+            chosen[r] = _weighted_plus_plus(chosen[r], weights, runs[r].k, runs[r].seed)
+
+
 def _lloyd_pass(centres: list[np.ndarray], active: list[bool], dim: int):
     """mapInPandas function: per partition, for every active run, cluster sums, counts and cost."""
 
@@ -144,9 +275,9 @@ def fit_runs(
     try:
         rows.count()
         chosen: list[np.ndarray | None] = [None] * len(runs)
-        rounds = max(1 if r.init == "random" else r.k for r in runs)
+        rounds = max(r.k if r.init == "plus_plus" else 1 for r in runs)
         for rnd in range(rounds):
-            need = [r.init == "random" and rnd == 0 or (r.init != "random" and rnd < r.k) for r in runs]
+            need = [rnd < (r.k if r.init == "plus_plus" else 1) for r in runs]
             if not any(need):
                 break
             cands = rows.mapInPandas(_candidates(runs, chosen, rnd, dim), "run int, score double, x array<double>")
@@ -160,6 +291,7 @@ def fit_runs(
                 best = sorted(picked[r], key=lambda t: t[0])[:take]
                 new = np.array([v for _, v in best], dtype=float)
                 chosen[r] = new if chosen[r] is None else np.vstack([chosen[r], new])
+        _parallel_starts(rows, runs, chosen, dim, 0)
         centres = [np.asarray(c, dtype=float) for c in chosen]
         partitions = rows.rdd.getNumPartitions()
         width = sum(len(c) * dim + len(c) + 1 for c in centres)

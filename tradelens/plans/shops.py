@@ -19,7 +19,7 @@ from tradelens.operators import retail
 from tradelens.session import job_dir, read_table
 from tradelens.sources.generic import write_text_lines
 
-# Start methods: "default" spreads the starts out (k-means++), "random" picks k rows at random.
+# Start methods: "default" spreads the starts out (k-means||), "random" picks k rows at random.
 INIT_NAMES = ("default", "random")
 
 
