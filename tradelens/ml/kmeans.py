@@ -202,8 +202,7 @@ def _weighted_plus_plus(cands: np.ndarray, weights: np.ndarray, k: int, seed: in
 PARALLEL_STEPS = 2
 
 
-def _parallel_starts(rows: DataFrame, runs: Sequence[Run], chosen: list[np.ndarray | None], dim: int,
-                     width_limit: int) -> None:
+def _parallel_starts(rows: DataFrame, runs: Sequence[Run], chosen: list[np.ndarray | None], dim: int) -> None:
     """Complete the k-means|| starts of the ``default`` runs, whose first centre is already in ``chosen``."""
     par = [r for r, spec in enumerate(runs) if spec.init == "default"]
     if not par:
@@ -291,7 +290,7 @@ def fit_runs(
                 best = sorted(picked[r], key=lambda t: t[0])[:take]
                 new = np.array([v for _, v in best], dtype=float)
                 chosen[r] = new if chosen[r] is None else np.vstack([chosen[r], new])
-        _parallel_starts(rows, runs, chosen, dim, 0)
+        _parallel_starts(rows, runs, chosen, dim)
         centres = [np.asarray(c, dtype=float) for c in chosen]
         partitions = rows.rdd.getNumPartitions()
         width = sum(len(c) * dim + len(c) + 1 for c in centres)
