@@ -297,11 +297,11 @@ def page_classifier_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def _scaled_sets(pages: DataFrame) -> tuple[DataFrame, int]:
     """Pages with ``scaled`` (22 standardised numbers) and ``scaled_category`` (standardised indicators + numbers)."""
-    cf = with_category_features(pages)
-    k = cf.select(F.max("k")).first()[0] or 0
-    cf = features.standardize_array(cf, "x", "scaled")
-    cf = features.standardize_array(cf, "features", "scaled_category")
-    return cf, k
+    cf = features.standardize_array(with_category_features(pages), "x", "scaled")
+    mean, std = features.fit_standardizer(cf, "features")
+    cf = cf.withColumn("scaled_category", features.apply_standardizer("features", mean, std))
+    # The fitted vector has one slot per category indicator and per numeric feature.
+    return cf, len(mean) - N_FEATURES
 
 
 def page_feature_set_comparison(spark: SparkSession, root: str) -> DataFrame:
