@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.ml import features
+from tradelens.operators import offers
 from tradelens.operators import orders as ops
 from tradelens.operators import profiling, tables
 from tradelens.session import read_table
@@ -179,8 +181,6 @@ FROM ranked
 
 def order_sale_type_encoding(spark: SparkSession, root: str) -> DataFrame:
     """Sale types indexed by falling frequency, each with its one-hot vector minus the last slot."""
-    from tradelens.ml import features
-
     return features.category_table(_lines(spark, root), "sale_type", drop_last=True).select(
         "sale_type", F.col("rows").alias("lines"), "idx", "one_hot"
     )
@@ -199,8 +199,6 @@ SELECT vendor_item_id, item_id, vendor_id, created_at, offer_title FROM (
 
 def current_vendor_offers(spark: SparkSession, root: str) -> DataFrame:
     """One current row per vendor item: the latest version of each offer, merged as an upsert."""
-    from tradelens.operators import offers
-
     return offers.current_offers(None, read_table(spark, root, "vendor_offers"))
 
 
@@ -233,8 +231,6 @@ FROM x, s
 
 def price_quantity_scaling(spark: SparkSession, root: str) -> DataFrame:
     """Price and quantity standardised with statistics of the training rows (serial number not divisible by 5)."""
-    from tradelens.ml import features
-
     lines = ops.line_keys(_lines(spark, root)).select(
         "serial_no",
         F.when(F.col("serial_no") % 5 == 0, F.lit("test")).otherwise(F.lit("train")).alias("split"),
@@ -271,6 +267,4 @@ GROUP BY p.vendor_item_id
 
 def vendor_item_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per vendor item: how often its price changed, its first and last price, and its price range."""
-    from tradelens.operators.offers import price_changes
-
-    return price_changes(read_table(spark, root, "price_history"))
+    return offers.price_changes(read_table(spark, root, "price_history"))
