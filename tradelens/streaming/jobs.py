@@ -7,8 +7,9 @@ no unbounded streaming state.  Each micro-batch is reduced inside
 ``foreachBatch`` and written idempotently:
 
 * the order table is appended with only the serial numbers it does not hold
-  yet (an anti join against the table, whose scan is pruned to the sale-day
-  partitions present in the batch);
+  yet (an anti join against the table, whose scan is pruned to the batch's
+  sale-day partitions and serial range, with the batch's keys broadcast when
+  their counted size allows);
 * running totals are written as one pre-aggregated partial per micro-batch,
   in a folder named by the batch id; a replayed batch whose folder is
   already committed is skipped, so nothing is counted twice.  Every so many
@@ -144,26 +145,47 @@ ORDER_COLUMNS = (
 )
 
 
+# Batches with at most this many distinct serial numbers send their keys to every task (about 16 bytes a key).
+BROADCAST_KEYS = 2_000_000
+
+
 def append_new_lines(batch: DataFrame, target: str, schema: T.StructType) -> None:
-    """Append the batch's lines whose serial number the order table does not hold yet."""
+    """Append the batch's lines whose serial number the order table does not hold yet.
+
+    The lookup reads only the table partitions of the batch's sale days and,
+    through row-group statistics, only the files whose serial range overlaps
+    the batch's.  When the batch's keys are few enough (counted, not assumed)
+    they are broadcast for a semi join, so the table is scanned but never
+    shuffled; otherwise both sides are shuffled on (day, serial).
+    """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(["serial_no"])
-    if _exists(spark, target):
-        # The batch's sale days (a calendar-bounded list) become a partition filter, so
-        # the lookup reads only the table partitions this batch can collide with.
-        days = [r[0] for r in fresh.select("sale_day").distinct().collect()]
-        present = (
-            spark.read.schema(schema)
-            .parquet(target)
-            .where(F.col("sale_day").isin(days))
-            .select("sale_day", "serial_no")
-        )
-        fresh = fresh.join(present, ["sale_day", "serial_no"], "left_anti")
-    # Range partitioning on (day, serial) keeps each day in few files while sampled
-    # boundaries split a day that holds many lines across several tasks.
-    fresh.select(*ORDER_COLUMNS).repartitionByRange("sale_day", "serial_no").write.mode("append").partitionBy(
-        "sale_day"
-    ).parquet(target)
+    fresh = batch.dropDuplicates(["serial_no"]).persist()
+    try:
+        if _exists(spark, target):
+            keys = fresh.select("sale_day", "serial_no")
+            span = keys.agg(
+                F.count(F.lit(1)).alias("n"), F.min("serial_no").alias("lo"), F.max("serial_no").alias("hi")
+            ).first()
+            # The batch's sale days (a calendar-bounded list) become a partition filter.
+            days = [r[0] for r in keys.select("sale_day").distinct().collect()]
+            present = (
+                spark.read.schema(schema)
+                .parquet(target)
+                .where(F.col("sale_day").isin(days) & F.col("serial_no").between(span.lo, span.hi))
+                .select("sale_day", "serial_no")
+            )
+            if span.n <= BROADCAST_KEYS:
+                present = present.join(F.broadcast(keys), ["sale_day", "serial_no"], "left_semi")
+            new_lines = fresh.join(present, ["sale_day", "serial_no"], "left_anti")
+        else:
+            new_lines = fresh
+        # Range partitioning on (day, serial) keeps each day in few files, each covering a serial
+        # range, while sampled boundaries split a day that holds many lines across several tasks.
+        new_lines.select(*ORDER_COLUMNS).repartitionByRange("sale_day", "serial_no").write.mode("append").partitionBy(
+            "sale_day"
+        ).parquet(target)
+    finally:
+        fresh.unpersist()
 
 
 def ingest_order_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
