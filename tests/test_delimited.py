@@ -68,3 +68,19 @@ def test_clean_text_removes_quotes_and_trims(spark):
 
     df = spark.createDataFrame([(' "a b" ',), ('""',), (None,)], "v string")
     assert [r[0] for r in df.select(clean_text("v")).collect()] == ["a b", "", None]
+
+
+def test_export_layouts_are_consistent():
+    from tradelens.sources import layouts
+    from tradelens.sources.delimited import Layout
+
+    found = [v for v in vars(layouts).values() if isinstance(v, Layout)]
+    assert len(found) == 8
+    for layout in found:
+        names = [f.name for f in layout.fields]
+        positions = [f.position for f in layout.fields]
+        assert len(set(names)) == len(names) and len(set(positions)) == len(positions)
+        if layout.exact_width is not None:
+            assert max(positions) < layout.exact_width
+        assert all(f.dtype in ("string", "int", "bigint", "double") for f in layout.fields)
+    assert [f.name for f in layouts.RETAILER_EXPORT.fields] == list(layouts.RETAILER_COLUMNS)
