@@ -182,7 +182,10 @@ def purity_from_contingency(
 
 
 def rows_to_df(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
-    """A DataFrame from a few result rows (model-sized summaries such as weights or metrics)."""
+    """A DataFrame from a few result rows (model-sized summaries such as weights or metrics).
+
+    A NaN (an undefined metric, such as a rate over an empty group) becomes null.
+    """
     names = [f.strip().split(" ")[0] for f in schema.split(",")]
     data = [tuple(None if (isinstance(r[k], float) and math.isnan(r[k])) else r[k] for k in names) for r in rows]
     return spark.createDataFrame(data, schema)
