@@ -39,3 +39,13 @@ def test_partial_sums_agree_on_both_paths(spark):
     small = sum_arrays(df, 3, 1)
     large = sum_arrays(df, 3, 10**9)
     assert np.allclose(small, large) and np.allclose(small, [1225.0, 50.0, -125.0])
+
+
+def test_degenerate_inputs(spark):
+    # Made-up inputs: two distinct points repeated, and one point repeated.
+    two = spark.createDataFrame([([0.0, 0.0],)] * 5 + [([1.0, 1.0],)] * 5, "x array<double>")
+    one = spark.createDataFrame([([2.0, 3.0],)] * 6, "x array<double>")
+    for df in (two, one):
+        fits = kmeans.fit_runs(df, "x", 2, [kmeans.Run(3, 1), kmeans.Run(3, 1, "plus_plus"), kmeans.Run(3, 1, "random")])
+        for f in fits:
+            assert f.centres.shape == (3, 2) and abs(f.cost) < 1e-9
