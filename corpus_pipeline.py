@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.llm import language, mixing, sentencepiece, simhash, substrings
-from tradelens.session import checkpointed, read_table
+from tradelens.llm.storage import stored
+from tradelens.session import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,5 +51,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir), name)
+        docs = stored(stage(spark, docs, sf_dir), name)
     return docs

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.session import checkpointed
+from tradelens.llm.storage import stored
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 
@@ -32,7 +32,7 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     """
     ids = messages.select(F.col("message_id").alias("parent_id"))
     links = messages.join(ids, "parent_id", "left_semi").select("message_id", "parent_id")
-    hops = checkpointed(links.select(F.col("message_id").alias("node"), F.col("parent_id").alias("above")), "hops")
+    hops = stored(links.select(F.col("message_id").alias("node"), F.col("parent_id").alias("above")), "hops")
     leaves = messages.join(links.select(F.col("parent_id").alias("message_id")), "message_id", "left_anti")
     paths = leaves.select(F.col("message_id").alias("leaf"), F.col("message_id").alias("node"), F.lit(0).alias("up"))
     step, total = 1, messages.count()
@@ -40,9 +40,9 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
         if step > total:
             raise ValueError("replies form a circle")
         further = paths.join(hops, "node").select("leaf", F.col("above").alias("node"), (F.col("up") + step).alias("up"))
-        paths = checkpointed(paths.unionByName(further), "paths")
+        paths = stored(paths.unionByName(further), "paths")
         next_hops = hops.select(F.col("node").alias("start"), F.col("above").alias("node")).join(hops, "node")
-        hops = checkpointed(next_hops.select(F.col("start").alias("node"), "above"), "hops")
+        hops = stored(next_hops.select(F.col("start").alias("node"), "above"), "hops")
         step *= 2
     return paths
 
@@ -133,7 +133,7 @@ def conversation_messages(conversations: DataFrame) -> DataFrame:
     """
     rows = conversations.select("conv_id", "turn", "role", "text").withColumn("message_id", F.monotonically_increasing_id())
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text", "message_id")
-    return checkpointed(rows, "messages").select(
+    return stored(rows, "messages").select(
         "message_id",
         F.lag("message_id").over(order).alias("parent_id"),
         F.col("conv_id").alias("tree_id"),
@@ -150,7 +150,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     break of each turn), ``loss_chars`` and ``loss_sha256`` (the text under the
     loss mask) and ``formatted_chars``.
     """
-    messages = checkpointed(conversation_messages(conversations), "replies")
+    messages = stored(conversation_messages(conversations), "replies")
     branches = formatted_branches(messages)
     read = branches.select(
         F.col("tree_id").alias("conv_id"),

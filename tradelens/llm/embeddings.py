@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.graph import connected_components, local_components
-from tradelens.session import checkpointed, read_table
+from tradelens.llm.storage import stored
+from tradelens.session import read_table
 
 #: Slack, in radians, for rounding in the bounds that send a vector to a cell.
 SLACK = 1e-6
@@ -31,7 +32,7 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False)))
     once = usable.groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-    return checkpointed(once.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    return stored(once.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
 
 def linked_vectors(
@@ -128,7 +129,7 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = 0.9, **options) ->
     found = nodes.sparkSession.createDataFrame([], "a long, b long, links long")
     for size in sizes:
         found = found.unionByName(linked_vectors(nodes.where(F.size("embedding") == size), min_cosine, **options))
-    found = checkpointed(found, "vector-links")
+    found = stored(found, "vector-links")
     counts = found.where("b is null").groupBy(F.col("a").alias("node")).agg((F.sum("links") - 1).alias("n_links"))
     groups = connected_components(found.where("b is not null").select("a", "b"))
     grouped = nodes.join(counts, "node", "left").join(groups, "node", "left")

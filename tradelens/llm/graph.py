@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.session import checkpointed
+from tradelens.llm.storage import stored
 
 
 def local_components(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _stored(links: DataFrame) -> DataFrame:
-    return checkpointed(links, "component-links")
+    return stored(links, "component-links")
 
 
 def _digest(links: DataFrame) -> tuple:

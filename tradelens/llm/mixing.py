@@ -16,7 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelens.session import checkpointed, read_table
+from tradelens.llm.storage import stored
+from tradelens.session import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -105,7 +106,7 @@ def mixed_documents(
     An empty table gives an empty result.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    sized = checkpointed(
+    sized = stored(
         docs.select(
             "doc_id",
             "source",

@@ -7,7 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelens.session import checkpointed, read_table
+from tradelens.llm.storage import stored
+from tradelens.session import read_table
 
 ROW_BYTES = 16
 
@@ -87,7 +88,7 @@ def assign_shards(
     empty result.
     """
     text_hash = F.shiftright(F.xxhash64("text"), 24)
-    rows = checkpointed(
+    rows = stored(
         docs.select(
             "doc_id",
             (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("long").alias("size"),
@@ -110,7 +111,7 @@ def assign_shards(
         F.row_number().over(inside).alias("row"),
         F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)).alias("end"),
     )
-    ordered = checkpointed(
+    ordered = stored(
         running.join(F.broadcast(offsets), "part").select(
             "doc_id",
             "size",

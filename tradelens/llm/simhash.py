@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.graph import connected_components, local_components
-from tradelens.session import checkpointed, read_table
+from tradelens.llm.storage import stored
+from tradelens.session import read_table
 
 
 def fingerprint(text: bytes | None, shingle: int = 3) -> int:
@@ -119,7 +120,7 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, max_distance: int = 3)
     fingerprints are compared once.  Other columns are ignored; an empty table
     gives an empty result.
     """
-    prints = checkpointed(with_fingerprints(docs, shingle), "fingerprints")
+    prints = stored(with_fingerprints(docs, shingle), "fingerprints")
     links = close_fingerprints(prints.select("fingerprint").distinct(), max_distance)
     groups = connected_components(links).withColumnRenamed("node", "fingerprint")
     grouped = prints.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint"))

@@ -10,7 +10,9 @@ the same bytes behind them.
 1. The short strings at all sample places (one byte in eleven) are sorted, one
    bucket at a time.  Strings that occur once rank alone, and suffixes that only
    meet such samples can't tie.
-2. The other suffixes are sorted by their first ``length`` bytes, again one
+2. A repeated sample is widened by half of what is missing, once to the left and
+   once to the right; any tie holds one of the two.  They are sorted likewise.
+3. The suffixes left are sorted by their first ``length`` bytes, again one
    bucket at a time; neighbours that tie are repeated.
 
 Both sorts work on digests of the strings, as only ties matter here and not
@@ -29,13 +31,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.session import checkpointed, read_table
+from tradelens.llm.storage import stored
+from tradelens.session import read_table
 
 #: A perfect difference set: every difference modulo the period occurs exactly once.
 PERIOD = 133
 COVER = np.array([0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109])
 #: Text bytes that are worked on at once.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 PARTS = "block long, bucket long, places binary, keys binary, names array<string>, ends array<long>"
 SPANS = "text_id string, starts array<int>, ends array<int>"
 #: Places in a block of texts, with the two hashes that give a string its bucket and its key there.
@@ -185,28 +188,46 @@ def repeated_passages(docs: DataFrame, length: int = 200, bucket_bytes: int = 32
         found = string_hashes(data, places, sample, 1)
         return places, found >> np.uint64(40), found << np.uint64(24)
 
-    def suspect_starts(places: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.maximum(places - PERIOD + 1, 0), np.minimum(places, size - length) + 1
-
-    suspects = checkpointed(repeated_strings(texts, samples, suspect_starts, buckets, 5), "suspects")
-    one_of_each = suspects.groupBy("text_id").agg(F.first("starts").alias("starts"), F.first("ends").alias("ends"))
-    joined = texts.join(one_of_each, "text_id").dropDuplicates(["text_id"])
-    suspected = checkpointed(joined, "suspected-texts")
-
-    def suffixes(part: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> Keyed:
+    def listed(part: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+        """The places that a block's spans hold."""
         begins = np.concatenate([[0], bounds[:-1]])
-        starts = [np.asarray(s, dtype=np.int64) + b for s, b in zip(part["starts"].to_pylist(), begins)]
-        ends = [np.asarray(e, dtype=np.int64) + b for e, b in zip(part["ends"].to_pylist(), begins)]
-        starts, ends = np.concatenate(starts), np.concatenate(ends)
+        starts = np.concatenate([np.asarray(s, dtype=np.int64) + b for s, b in zip(part["starts"].to_pylist(), begins)])
+        ends = np.concatenate([np.asarray(e, dtype=np.int64) + b for e, b in zip(part["ends"].to_pylist(), begins)])
         sizes = ends - starts
-        places = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+    half = (sample + length) // 2
+
+    def widened(part: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> Keyed:
+        samples_at = listed(part, bounds)
+        text = np.searchsorted(bounds, samples_at, side="right")
+        back = samples_at - (half - sample)
+        places = np.union1d(
+            samples_at[samples_at + half <= bounds[text]], back[back >= np.concatenate([[0], bounds[:-1]])[text]]
+        )
+        found = string_hashes(data, places, half, 4)
+        return places, found >> np.uint64(40), found << np.uint64(24)
+
+    def suffixes(part: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> Keyed:
+        places = listed(part, bounds)
         return places, string_hashes(data, places, length, 2) >> np.uint64(8), string_hashes(data, places, length, 3)
 
-    def covered(places: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return places, places + length
+    alone = lambda places, size: (places, places + 1)
+    before = lambda places, size: (np.maximum(places - (length - half), 0), np.minimum(places, size - length) + 1)
+    covered = lambda places, size: (places, places + length)
+
+    samples_met = stored(repeated_strings(texts, samples, alone, buckets, 5), "samples")
+    suspected = stored(_with_spans(texts, samples_met), "suspected-texts")
+    starts_met = stored(repeated_strings(suspected, widened, before, buckets, 5), "suffixes")
+    suspected = stored(_with_spans(suspected.select("text_id", "text"), starts_met), "suspected-texts")
+    found = stored(repeated_strings(suspected, suffixes, covered, buckets, 7), "repeated-passages")
+    return found, suspected.select("text_id", "text")
+
 
-    found = repeated_strings(suspected, suffixes, covered, buckets, 7)
-    return checkpointed(found, "repeated-passages"), suspected.select("text_id", "text")
+def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Texts that have spans, each once, with these."""
+    once = spans.groupBy("text_id").agg(F.first("starts").alias("starts"), F.first("ends").alias("ends"))
+    return texts.join(once, "text_id").dropDuplicates(["text_id"])
 
 
 def cut(text: bytes, starts: list[int], ends: list[int]) -> bytes:
