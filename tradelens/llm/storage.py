@@ -6,19 +6,26 @@ from pyspark.sql import DataFrame
 
 from tradelens.session import checkpointed
 
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings while a table is written: shuffle files go once it is there, and Python gets few long texts at a time.
+SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, its shuffle files being deleted once it is written.
+    """``df`` written to the shared folder and read back.
 
-    Without that, the shuffle files of all steps of a job stay on the executors'
-    disks until the driver happens to collect its garbage.
+    Its shuffle files are deleted at once.  They would else stay on the
+    executors' disks until the driver happens to collect its garbage, for all
+    steps of a job.
     """
     conf = df.sparkSession.conf
-    before = conf.get(CLEANUP, "false")
-    conf.set(CLEANUP, "true")
+    before = {key: conf.get(key) for key in SETTINGS}
     try:
+        for key, value in SETTINGS.items():
+            conf.set(key, value)
         return checkpointed(df, name)
     finally:
-        conf.set(CLEANUP, before)
+        for key, value in before.items():
+            conf.set(key, value)

@@ -27,6 +27,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,7 @@ def repeated_strings(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            ends = np.cumsum(np.array(batch["text"].to_pandas().str.len(), dtype=np.int64))
+            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64))
             first = 0
             while first < len(ends):
                 done = ends[first - 1] if first else 0
@@ -165,7 +166,7 @@ def named_texts(docs: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
     return docs.select(*columns, F.md5(text).alias("text_id"), text.alias("text"))
 
 
-def repeated_passages(docs: DataFrame, length: int = 200, bucket_bytes: int = 32_000_000) -> tuple[DataFrame, DataFrame]:
+def repeated_passages(docs: DataFrame, length: int = 200, bucket_bytes: int = 16_000_000) -> tuple[DataFrame, DataFrame]:
     """Byte spans of each distinct text that lie in a ``length``-byte string occurring more than once.
 
     Returns the spans (``text_id, starts, ends``; texts without any are left out)
