@@ -17,8 +17,8 @@ WORDS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 #: Scored words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
-#: Documents that are labelled side by side, and the words of a text that are labelled at once.
-SIDE_BY_SIDE, WINDOW = 4000, 500
+#: Words of a text that are labelled at once, windows that are labelled side by side, and texts taken up together.
+WINDOW, SIDE_BY_SIDE, TEXTS = 500, 500, 1000
 
 
 def word_features(word: str, lexicon: dict[str, str]) -> list[str]:
@@ -205,20 +205,22 @@ def predict(texts: list[str | None], seen: ScoredWords) -> list[tuple[str, float
     for i, text in enumerate(texts):
         words = WORDS.findall(text.lower()) if text else []
         if words and (any(map(str.isalpha, words)) or any(map(str.isalpha, text))):
-            rows = np.fromiter(map(seen.__getitem__, words), dtype=np.int64, count=len(words))
+            rows = np.fromiter(map(seen.__getitem__, words), dtype=np.int32, count=len(words))
             for start in range(0, len(rows), WINDOW):
                 first, last = max(0, start - margin), start + WINDOW + margin
                 windows.append((i, rows[first:last], start - first))
-    if windows:
-        windows.sort(key=lambda window: -len(window[1]))
-        lengths = np.array([len(rows) for _, rows, _ in windows])
+    windows.sort(key=lambda window: -len(window[1]))
+    for at in range(0, len(windows), SIDE_BY_SIDE):
+        some = windows[at : at + SIDE_BY_SIDE]
+        lengths = np.array([len(rows) for _, rows, _ in some])
         ends = np.cumsum(lengths)
-        shares, _ = posteriors(seen.table[np.concatenate([rows for _, rows, _ in windows])], lengths, seen.tagger.transitions)
-        for (i, _, skip), start, end in zip(windows, ends - lengths, ends):
+        scores = seen.table[np.concatenate([rows for _, rows, _ in some])]
+        shares, _ = posteriors(scores, lengths, seen.tagger.transitions)
+        for (i, _, skip), start, end in zip(some, ends - lengths, ends):
             totals[i] += shares[start + skip : min(end, start + skip + WINDOW)].sum(axis=0)
-        for i in {i for i, _, _ in windows}:
-            best = int(totals[i].argmax())
-            result[i] = (seen.tagger.languages[best], float(min(1.0, totals[i, best] / totals[i].sum())))
+    for i in {i for i, _, _ in windows}:
+        best = int(totals[i].argmax())
+        result[i] = (seen.tagger.languages[best], float(min(1.0, totals[i, best] / totals[i].sum())))
     return result
 
 
@@ -236,8 +238,8 @@ def with_language(docs: DataFrame, tagger: WordTagger) -> DataFrame:
     def label(batches: pd.Series) -> pd.DataFrame:
         seen = ScoredWords(tagger)
         found = []
-        for start in range(0, len(batches), SIDE_BY_SIDE):
-            found += predict(batches[start : start + SIDE_BY_SIDE].to_list(), seen)
+        for start in range(0, len(batches), TEXTS):
+            found += predict(batches[start : start + TEXTS].to_list(), seen)
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
     others = docs.drop("lang_pred", "score")

@@ -134,6 +134,13 @@ def decode(ids: list[int], written: list[bytes]) -> str:
     return b"".join(map(written.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows a few at a time, as their Python values take many times the space."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def encoded(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` with ``piece_ids``, the ids of the pieces of ``text``, in place of any column of that name.
 
@@ -147,7 +154,7 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordMemory(vocabulary)
-        for batch in batches:
+        for batch in in_slices(batches):
             packed = [encode(text, memory) for text in batch["text"].to_pylist()]
             ends = np.cumsum([0, *(len(p or b"") // 4 for p in packed)], dtype=np.int32)
             values = pa.array(np.frombuffer(b"".join(p or b"" for p in packed), dtype=np.int32))
@@ -165,7 +172,7 @@ def decoded(ids: DataFrame, model_file: str) -> DataFrame:
     schema = StructType([*others.schema.fields, StructField("decoded", StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [None if x is None else decode(x, written) for x in batch["piece_ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"]
