@@ -125,14 +125,14 @@ def repeated_strings(
     def restore(group: pd.DataFrame) -> pd.DataFrame:
         texts_row = group[group["bucket"] < 0].iloc[0]
         places = np.frombuffer(b"".join(group.loc[group["bucket"] >= 0, "places"]), dtype="<u4").astype(np.int64)
-        if not len(places):
-            return pd.DataFrame({"text_id": [], "starts": [], "ends": []})
         places = np.sort(places)
         bounds = np.asarray(texts_row["ends"], dtype=np.int64)
         text = np.searchsorted(bounds, places, side="right")
         begin = np.concatenate([[0], bounds[:-1]])[text]
         starts, ends = spans(places - begin, bounds[text] - begin)
         good = ends > starts
+        if not good.any():
+            return pd.DataFrame({"text_id": [], "starts": [], "ends": []}, dtype=object)
         text, starts, ends = text[good], starts[good], ends[good]
         new = np.ones(len(text), dtype=bool)
         new[1:] = (text[1:] != text[:-1]) | (starts[1:] > ends[:-1])
