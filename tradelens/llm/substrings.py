@@ -39,7 +39,7 @@ from tradelens.session import read_table
 PERIOD = 133
 COVER = np.array([0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109])
 #: Text bytes that are worked on at once.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 250_000
 PARTS = "block long, bucket long, places binary, keys binary, names array<string>, ends array<long>"
 SPANS = "text_id string, starts array<int>, ends array<int>"
 #: Places in a block of texts, with the two hashes that give a string its bucket and its key there.
