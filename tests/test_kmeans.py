@@ -30,15 +30,14 @@ def test_runs_do_not_depend_on_partitioning(spark):
         assert np.allclose(np.sort(fa.centres, axis=0), np.sort(fb.centres, axis=0))
 
 
-def test_partial_sums_agree_on_both_paths(spark):
+def test_partial_sums(spark):
     from pyspark.sql import functions as F
 
     from tradelens.ml.partials import sum_arrays
 
     df = spark.range(50).select(F.array(F.col("id").cast("double"), F.lit(1.0), F.lit(-2.5)).alias("g"))
-    small = sum_arrays(df, 3, 1)
-    large = sum_arrays(df, 3, 10**9)
-    assert np.allclose(small, large) and np.allclose(small, [1225.0, 50.0, -125.0])
+    total = sum_arrays(df)
+    assert np.allclose(total, [1225.0, 50.0, -125.0])
 
 
 def test_degenerate_inputs(spark):

@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
+from tradelens.functions.columns import one_hot_array
 from tradelens.plans import orders as order_plans
 from tradelens.plans import streams
 from tradelens.session import read_table
@@ -87,3 +88,18 @@ def test_compaction_keeps_totals_and_is_idempotent(spark, small, scratch):
     assert_same_rows(
         jobs.read_daily_item_totals(spark, partials), small, streams.STREAMING_DAILY_ITEM_QUANTITY_SQL
     )
+
+
+def test_tables_stored_as_folders_stream_like_files(spark, tiny, scratch):
+    for name in ("order_lines", "order_cancels", "shop_sales"):
+        read_table(spark, tiny, name).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    for job in (streams.streaming_daily_item_quantity, streams.streaming_item_cancel_rate, streams.streaming_order_ingest):
+        whole, parts = job(spark, tiny), job(spark, scratch)
+        assert parts.count() == whole.count() > 0
+        assert parts.exceptAll(whole).isEmpty()
+    assert streams.streaming_daily_sales(spark, scratch).collect() == streams.streaming_daily_sales(spark, tiny).collect()
+
+
+def test_one_hot_arrays_of_no_and_one_slot(spark):
+    row = spark.range(1).select(one_hot_array(F.lit(0), 0).alias("none"), one_hot_array(F.lit(0), 1).alias("one")).first()
+    assert (row.none, row.one) == ([], [1.0])

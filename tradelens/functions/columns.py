@@ -89,7 +89,8 @@ def hash_fraction(cols: Sequence[Column | str], seed: int) -> Column:
 def one_hot_array(idx: Column | str, size: Column | int) -> Column:
     """Array of ``size`` doubles with 1.0 at ``idx`` and 0.0 elsewhere."""
     n = F.lit(size) if isinstance(size, int) else size
+    # A sequence from 0 to -1 would count down, so one slot too many is made and cut off.
     return F.transform(
-        F.sequence(F.lit(0), n - 1),
+        F.slice(F.sequence(F.lit(0), n), 1, n),
         lambda i: F.when(i == col_of(idx), F.lit(1.0)).otherwise(F.lit(0.0)),
     )

@@ -207,9 +207,8 @@ def _parallel_starts(rows: DataFrame, runs: Sequence[Run], chosen: list[np.ndarr
     par = [r for r, spec in enumerate(runs) if spec.init == "default"]
     if not par:
         return
-    partitions = rows.rdd.getNumPartitions()
     for step in range(1, PARALLEL_STEPS + 1):
-        phi = sum_arrays(rows.mapInPandas(_costs(par, chosen, dim), "g array<double>"), len(par), partitions)
+        phi = sum_arrays(rows.mapInPandas(_costs(par, chosen, dim), "g array<double>"))
         drawn = rows.mapInPandas(
             _oversample(par, runs, chosen, phi, step, dim), "run int, x array<double>"
         ).collect()
@@ -221,8 +220,7 @@ def _parallel_starts(rows: DataFrame, runs: Sequence[Run], chosen: list[np.ndarr
     for r in par:
         c = np.unique(chosen[r], axis=0)
         chosen[r] = c[np.lexsort(c.T[::-1])]
-    width = sum(len(chosen[r]) for r in par)
-    counts = sum_arrays(rows.mapInPandas(_nearest_counts(par, chosen, dim), "g array<double>"), width, partitions)
+    counts = sum_arrays(rows.mapInPandas(_nearest_counts(par, chosen, dim), "g array<double>"))
     offset = 0
     for r in par:
         n = len(chosen[r])
@@ -292,14 +290,12 @@ def fit_runs(
                 chosen[r] = new if chosen[r] is None else np.vstack([chosen[r], new])
         _parallel_starts(rows, runs, chosen, dim)
         centres = [np.asarray(c, dtype=float) for c in chosen]
-        partitions = rows.rdd.getNumPartitions()
-        width = sum(len(c) * dim + len(c) + 1 for c in centres)
         moving = [True] * len(runs)
         measure = [True] * len(runs)
         iterations = [0] * len(runs)
         history: list[list[float]] = [[] for _ in runs]
         for it in range(max_iter + 1):
-            flat = sum_arrays(rows.mapInPandas(_lloyd_pass(centres, measure, dim), "g array<double>"), width, partitions)
+            flat = sum_arrays(rows.mapInPandas(_lloyd_pass(centres, measure, dim), "g array<double>"))
             offset = 0
             updated = [False] * len(runs)
             for r, c in enumerate(centres):

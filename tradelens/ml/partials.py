@@ -1,12 +1,9 @@
 """Adding up per-partition partial results.
 
 Iterative jobs compute one partial vector per partition (a gradient, cluster
-sums) with NumPy.  When the partials are provably small -- partitions times
-vector width under ``DRIVER_SUM_BYTES`` -- they are fetched and added on the
-driver, which saves a shuffle stage per iteration.  Otherwise ``Summarizer``
-adds them in the JVM as one vector-valued aggregate, partially on each task
-and then across tasks, so the driver receives one vector whatever the number
-of partitions.
+sums) with NumPy.  ``Summarizer`` adds them in the JVM as one vector-valued
+aggregate, partially on each task and then across tasks, so the driver receives
+one vector whatever the number of partitions.
 """
 
 from __future__ import annotations
@@ -17,15 +14,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DRIVER_SUM_BYTES = 8 * 1024 * 1024
 
-
-def sum_arrays(partials: DataFrame, width: int, partitions: int, col: str = "g") -> np.ndarray:
-    """Element-wise sum of an array column of length ``width`` over rows made one per input partition."""
-    if partitions * width * 8 <= DRIVER_SUM_BYTES:
-        total = np.zeros(width)
-        for row in partials.select(col).collect():
-            total += np.asarray(row[0], dtype=float)
-        return total
+def sum_arrays(partials: DataFrame, col: str = "g") -> np.ndarray:
+    """Element-wise sum of an array column."""
     row = partials.select(array_to_vector(col).alias("v")).agg(Summarizer.sum(F.col("v")).alias("s")).first()
     return row.s.toArray()

@@ -55,22 +55,13 @@ def order_cancel_join(lines: DataFrame, cancels: DataFrame) -> DataFrame:
     """Every order line left-joined to every cancellation of its order.
 
     Lines without a cancellation appear once with null cancel columns;
-    cancellations of unknown orders do not appear.  Written as an inner join
-    plus an anti join, so an order with very many cancellations can be split
-    across tasks.
+    cancellations of unknown orders do not appear.  Adaptive execution splits a
+    skewed partition on the side of the order lines.
     """
     cols = ["serial_no", "order_id", "sale_day", "vendor_item_id", "price", "quantity", "cancel_id", "duty"]
     left = line_keys(lines)
     right = cancels.select("order_id", "cancel_id", "duty")
-    # An inner join lets adaptive execution split a skewed partition on either side (a left
-    # outer join can only split its left side); lines without cancellations are added back by
-    # an anti join against the cancelled orders, one row per order.
-    matched = left.join(right, "order_id", "inner").select(*cols)
-    cancelled = right.select("order_id").distinct()
-    unmatched = left.join(cancelled, "order_id", "left_anti").select(
-        *cols[:6], F.lit(None).cast("bigint").alias("cancel_id"), F.lit(None).cast("string").alias("duty")
-    )
-    return matched.unionByName(unmatched)
+    return left.join(right, "order_id", "left").select(*cols)
 
 
 def cancel_flag_lines(lines: DataFrame, cancels: DataFrame) -> DataFrame:
@@ -197,7 +188,8 @@ def delivery_time_summary(deliveries: DataFrame, lines: DataFrame, accuracy: int
     carrier with a very large share of lines is still aggregated partially.
     """
     d = deliveries.select("delivery_id", "carrier", "time_used")
-    joined = lines.select("delivery_id").join(d, "delivery_id", "inner")
+    # Id 0 stands for "no delivery" on a large share of the lines.
+    joined = lines.select("delivery_id").where("delivery_id <> 0").join(d, "delivery_id", "inner")
     valid = F.col("time_used").isNotNull() & (F.col("time_used") >= 0)
     t = F.when(valid, F.col("time_used"))
     figures = joined.groupBy("carrier").agg(

@@ -194,7 +194,8 @@ def quantity_model(spark: SparkSession, root: str) -> DataFrame:
     # The empty sale type is a category of its own, so indicators come from the
     # dictionary table rather than from attribute-named one-hot metadata.
     dictionary = features.category_table(lines, "sale_type", drop_last=True).select("sale_type", "one_hot")
-    data = scaled.join(dictionary, "sale_type", "inner").select(
+    # One row per category, as many as the one-hot vectors are long: small enough for every task.
+    data = scaled.join(F.broadcast(dictionary), "sale_type", "inner").select(
         "label", array_to_vector(F.concat(F.col("scaled"), F.col("one_hot"))).alias("features")
     )
     model = LinearRegression(regParam=0.0, solver="auto").fit(data)

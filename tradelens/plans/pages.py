@@ -45,7 +45,8 @@ def category_index(pages: DataFrame) -> DataFrame:
 def with_category_features(pages: DataFrame) -> DataFrame:
     """Pages with ``cat`` (k category indicators) and ``features`` (indicators then the 22 numbers)."""
     idx = category_index(pages).select("category", "idx", "k")
-    joined = pages.join(idx, "category", "left")
+    # One row per category, as many as the indicators: small enough for every task.
+    joined = pages.join(F.broadcast(idx), "category", "left")
     cat = one_hot_array("idx", F.col("k"))
     return joined.withColumn("cat", cat).withColumn("features", F.concat(F.col("cat"), F.col("x")))
 

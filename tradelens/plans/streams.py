@@ -15,7 +15,8 @@ from tradelens.streaming import jobs
 
 def _stream(spark: SparkSession, root: str, name: str):
     schema = read_table(spark, root, name).schema
-    return jobs.read_stream(spark, root, schema, glob=f"{name}.parquet", max_files=1), schema
+    # A stream takes a folder or a pattern, not a single file; this pattern fits the table either way.
+    return jobs.read_stream(spark, f"{root.rstrip('/')}/{name}.parque[t]", schema, max_files=1000), schema
 
 
 def streaming_order_ingest(spark: SparkSession, root: str) -> DataFrame:

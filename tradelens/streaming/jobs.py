@@ -8,8 +8,7 @@ no unbounded streaming state.  Each micro-batch is reduced inside
 
 * the order table is appended with only the serial numbers it does not hold
   yet (an anti join against the table, whose scan is pruned to the batch's
-  sale-day partitions and serial range, with the batch's keys broadcast when
-  their counted size allows);
+  sale-day partitions and serial range);
 * running totals are written as one pre-aggregated partial per micro-batch,
   in a folder named by the batch id; a replayed batch whose folder is
   already committed is skipped, so nothing is counted twice.  Every so many
@@ -40,12 +39,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
-                max_files: int | None = None) -> DataFrame:
-    """A Parquet file stream over ``folder`` (files matching ``glob``), at most ``max_files`` per batch."""
+def read_stream(spark: SparkSession, folder: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """A Parquet file stream over ``folder`` (a path or pattern), at most ``max_files`` per batch."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -146,27 +142,19 @@ ORDER_COLUMNS = (
 )
 
 
-# Batches with at most this many distinct serial numbers send their keys to every task (about 16 bytes a key).
-BROADCAST_KEYS = 2_000_000
-
-
 def append_new_lines(batch: DataFrame, target: str, schema: T.StructType) -> None:
     """Append the batch's lines whose serial number the order table does not hold yet.
 
     The lookup reads only the table partitions of the batch's sale days and,
     through row-group statistics, only the files whose serial range overlaps
-    the batch's.  When the batch's keys are few enough (counted, not assumed)
-    they are broadcast for a semi join, so the table is scanned but never
-    shuffled; otherwise both sides are shuffled on (day, serial).
+    the batch's.
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(["serial_no"]).persist()
     try:
         if _exists(spark, target):
             keys = fresh.select("sale_day", "serial_no")
-            span = keys.agg(
-                F.count(F.lit(1)).alias("n"), F.min("serial_no").alias("lo"), F.max("serial_no").alias("hi")
-            ).first()
+            span = keys.agg(F.min("serial_no").alias("lo"), F.max("serial_no").alias("hi")).first()
             # The batch's sale days (a calendar-bounded list) become a partition filter.
             days = [r[0] for r in keys.select("sale_day").distinct().collect()]
             present = (
@@ -175,8 +163,6 @@ def append_new_lines(batch: DataFrame, target: str, schema: T.StructType) -> Non
                 .where(F.col("sale_day").isin(days) & F.col("serial_no").between(span.lo, span.hi))
                 .select("sale_day", "serial_no")
             )
-            if span.n <= BROADCAST_KEYS:
-                present = present.join(F.broadcast(keys), ["sale_day", "serial_no"], "left_semi")
             new_lines = fresh.join(present, ["sale_day", "serial_no"], "left_anti")
         else:
             new_lines = fresh
