@@ -84,14 +84,11 @@ def language_references(docs: DataFrame, common_words: int = 30) -> list[Languag
     sums = [F.sum(F.col("kinds")[i]).alias(f"k{i}") for i in range(len(CHARACTER_KINDS) + 1)]
     kinds = {row.lang: [float(n or 0) for n in row[1:]] for row in counts.groupBy("lang").agg(*sums).collect()}
     words = labelled.select("lang", F.explode(words_of("text")).alias("word")).groupBy("lang", "word").count()
-    language = Window.partitionBy("lang")
-    ranked = words.select(
-        "*",
-        F.row_number().over(language.orderBy(F.desc("count"), "word")).alias("rank"),
-        F.sum("count").over(language).alias("total"),
-    )
+    totals = words.groupBy("lang").agg(F.sum("count").alias("total"))
+    order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    ranked = words.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= common_words)
     top: dict[str, dict[str, float]] = {lang: {} for lang in kinds}
-    for row in ranked.where(F.col("rank") <= common_words).collect():
+    for row in ranked.join(totals, "lang").collect():
         top[row.lang][row.word] = row["count"] / row.total
     return [
         LanguageReference([n / max(1.0, sum(kinds[lang])) for n in kinds[lang]], top[lang]) for lang in sorted(kinds)
