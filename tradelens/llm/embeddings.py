@@ -71,7 +71,21 @@ def linked_vectors(
     radius, blocks = np.full(len(pivots), -np.inf), np.ones(len(pivots), dtype=int)
     for row in cells.agg(F.max("angle").alias("radius"), F.count("*").alias("n")).collect():
         radius[row.cell], blocks[row.cell] = row.radius, -(-row.n // block_rows)
-    slices = -(-count // block_rows)
+
+    def visited(to: np.ndarray) -> np.ndarray:
+        return (to <= radius + reach) & (to <= to.min(axis=1, keepdims=True) + 2 * reach)
+
+    def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros(len(pivots), dtype=np.int64)
+        for batch in batches:
+            if len(batch):
+                found += visited(angles(batch)).sum(axis=0)
+        yield pd.DataFrame({"cell": np.arange(len(pivots)), "n": found})
+
+    slices = np.ones(len(pivots), dtype=int)
+    guests_of = nodes.select("embedding").mapInPandas(visits, "cell int, n long").groupBy("cell")
+    for row in guests_of.agg(F.sum("n").alias("n")).collect():
+        slices[row.cell] = max(1, -(-row.n // block_rows))
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -79,14 +93,15 @@ def linked_vectors(
                 continue
             to = angles(batch)
             own = to.argmin(axis=1)
-            near = (to <= radius + reach) & (to <= to.min(axis=1, keepdims=True) + 2 * reach)
-            block, part = batch["node"].to_numpy() % blocks[own], batch["node"].to_numpy() // 7 % slices
+            near, node = visited(to), batch["node"].to_numpy()
+            block = node % blocks[own]
             for cell in np.flatnonzero(near.any(axis=0)):
                 guests = np.flatnonzero(near[:, cell])
                 for i in range(blocks[cell]):
-                    yield batch.iloc[guests].assign(cell=cell, block=i, part=part[guests], asks=False)
-            for j in range(slices):
-                yield batch.assign(cell=own, block=block, part=j, asks=True)
+                    yield batch.iloc[guests].assign(cell=cell, block=i, part=node[guests] // 7 % slices[cell], asks=False)
+            for j in range(slices[own].max()):
+                rows = np.flatnonzero(slices[own] > j)
+                yield batch.iloc[rows].assign(cell=own[rows], block=block[rows], part=j, asks=True)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         asks = group["asks"].to_numpy(dtype=bool)
