@@ -24,11 +24,16 @@ def test_export_refuses_existing_and_input_folders(spark, small, scratch):
     write_delimited(df, out, overwrite=True)
     with pytest.raises(ValueError):
         write_delimited(df, small)
+    df.write.parquet(os.path.join(scratch, "copy.parquet"))
+    with pytest.raises(ValueError):
+        write_delimited(read_table(spark, scratch, "copy"), f"file://{scratch}/copy.parquet", overwrite=True)
 
 
 def test_text_values_survive(spark, scratch):
     # Made-up contact rows with an empty email, the text NULL, a one-space name and a null.
-    df = spark.createDataFrame([("a", ""), (" ", "NULL"), ("c", None), ('d,"e"', "x|y")], "contact_name string, email string")
+    rows = [("a", ""), (" ", "NULL"), ("c", None), ('d,"e"', "x|y")]
+    rows += [("two\nlines", "\r\n"), ("\\n", "\\\\\n"), ("\\N", "end\\")]
+    df = spark.createDataFrame(rows, "contact_name string, email string")
     got = exports.export_table(spark, df, os.path.join(scratch, "c"), sep="|")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 

@@ -48,3 +48,10 @@ def test_degenerate_inputs(spark):
         fits = kmeans.fit_runs(df, "x", 2, [kmeans.Run(3, 1), kmeans.Run(3, 1, "plus_plus"), kmeans.Run(3, 1, "random")])
         for f in fits:
             assert f.centres.shape == (3, 2) and abs(f.cost) < 1e-9
+
+
+def test_equal_rows_count_in_random_starts(spark):
+    # Made-up points: nine rows in ten are the same one.
+    df = spark.createDataFrame([([0.0, 0.0],)] * 900 + [([float(i), 1.0],) for i in range(100)], "x array<double>")
+    fits = kmeans.fit_runs(df, "x", 2, [kmeans.Run(1, seed, "random") for seed in range(200)], max_iter=0)
+    assert 160 < sum(not fit.centres.any() for fit in fits) < 196

@@ -10,9 +10,10 @@ counts and costs are model-sized and live on the driver between passes.
 
 Starts are seeded and do not depend on partitioning: every row gets a 64-bit
 key from a hash of its values, and the random numbers a run draws for a row
-come from mixing that key with the run's seed.
+come from mixing that key with the run's seed.  Equal rows are one row with a
+weight, which counts in every draw, sum and cost.
 
-* ``random`` start: the k rows with the smallest draws.
+* ``random`` start: k distinct points, drawn in proportion to their weights.
 * ``plus_plus`` start: k-means++, one centre per pass, each row chosen with
   probability proportional to its squared distance to the centres chosen so
   far (an exponential race: the smallest -ln(u) / d^2 wins).
@@ -37,7 +38,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.ml.partials import sum_arrays
@@ -91,14 +92,14 @@ def _candidates(runs: Sequence[Run], chosen: list[np.ndarray | None], rnd: int,
             x = _matrix(pdf, dim)
             keys = pdf["rk"].to_numpy().astype(np.int64).view(np.uint64)
             for r, spec in enumerate(runs):
-                u = _mix(keys, spec.seed, rnd)
+                race = -np.log(_mix(keys, spec.seed, rnd)) / pdf["w"].to_numpy()
                 if spec.init == "random" or chosen[r] is None:
-                    score = u
+                    score = race
                     take = spec.k if spec.init == "random" else 1
                 else:
                     d2 = _sq_dist(x, chosen[r]).min(axis=1)
                     with np.errstate(divide="ignore"):
-                        score = np.where(d2 > 0, -np.log(u) / d2, np.inf)
+                        score = np.where(d2 > 0, race / d2, np.inf)
                     take = 1
                 idx = np.argsort(score, kind="stable")[:take]
                 pool = best.setdefault(r, []) + [(float(score[i]), x[i].tolist()) for i in idx]
@@ -123,7 +124,7 @@ def _costs(par: list[int], chosen: list[np.ndarray | None], dim: int):
             x = _matrix(pdf, dim)
             seen = True
             for i, r in enumerate(par):
-                acc[i] += _sq_dist(x, chosen[r]).min(axis=1).sum()
+                acc[i] += _sq_dist(x, chosen[r]).min(axis=1) @ pdf["w"].to_numpy()
         if seen:
             yield pd.DataFrame({"g": [acc.tolist()]})
 
@@ -144,7 +145,7 @@ def _oversample(par: list[int], runs: Sequence[Run], chosen: list[np.ndarray | N
             for i, r in enumerate(par):
                 if phi[i] <= 0:
                     continue
-                d2 = _sq_dist(x, chosen[r]).min(axis=1)
+                d2 = _sq_dist(x, chosen[r]).min(axis=1) * pdf["w"].to_numpy()
                 u = _mix(keys, runs[r].seed, 1000 + step)
                 for j in np.nonzero(u < 2.0 * runs[r].k * d2 / phi[i])[0]:
                     out_run.append(r)
@@ -165,7 +166,7 @@ def _nearest_counts(par: list[int], cands: list[np.ndarray], dim: int):
                 continue
             x = _matrix(pdf, dim)
             v = np.concatenate(
-                [np.bincount(_sq_dist(x, cands[r]).argmin(axis=1), minlength=len(cands[r])) for r in par]
+                [np.bincount(_sq_dist(x, cands[r]).argmin(axis=1), pdf["w"], minlength=len(cands[r])) for r in par]
             ).astype(float)
             acc = v if acc is None else acc + v
         if acc is not None:
@@ -241,7 +242,7 @@ def _lloyd_pass(centres: list[np.ndarray], active: list[bool], dim: int):
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = _matrix(pdf, dim)
+            x, w = _matrix(pdf, dim), pdf["w"].to_numpy()
             parts = []
             for c, on in zip(centres, active):
                 k = len(c)
@@ -251,9 +252,9 @@ def _lloyd_pass(centres: list[np.ndarray], active: list[bool], dim: int):
                 d2 = _sq_dist(x, c)
                 a = d2.argmin(axis=1)
                 sums = np.zeros((k, dim))
-                np.add.at(sums, a, x)
-                counts = np.bincount(a, minlength=k).astype(float)
-                parts.append(np.concatenate([sums.ravel(), counts, [d2[np.arange(len(a)), a].sum()]]))
+                np.add.at(sums, a, x * w[:, None])
+                counts = np.bincount(a, w, minlength=k)
+                parts.append(np.concatenate([sums.ravel(), counts, [d2[np.arange(len(a)), a] @ w]]))
             v = np.concatenate(parts)
             acc = v if acc is None else acc + v
         if acc is not None:
@@ -266,7 +267,8 @@ def fit_runs(
     df: DataFrame, x: str, dim: int, runs: Sequence[Run], max_iter: int = 20, tol: float = 1e-4
 ) -> list[Fit]:
     """Fit every run on the rows of ``df`` (array column ``x`` of length ``dim``)."""
-    rows = checkpointed(df.select(F.col(x).alias("x"), F.xxhash64(F.col(x)).alias("rk"))).persist(
+    points = df.groupBy(F.col(x).alias("x")).agg(F.count(F.lit(1)).cast("double").alias("w"))
+    rows = checkpointed(points.withColumn("rk", F.xxhash64("x"))).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
@@ -278,6 +280,10 @@ def fit_runs(
             if not any(need):
                 break
             cands = rows.mapInPandas(_candidates(runs, chosen, rnd, dim), "run int, score double, x array<double>")
+            # Each run's best candidates of all partitions are picked in Spark.
+            place = F.row_number().over(Window.partitionBy("run").orderBy("score", "x"))
+            most = max(r.k if r.init == "random" else 1 for r in runs)
+            cands = cands.withColumn("place", place).where(F.col("place") <= most)
             picked: dict[int, list[tuple[float, list[float]]]] = {}
             for c in cands.collect():
                 picked.setdefault(c.run, []).append((c.score, c.x))
@@ -286,7 +292,8 @@ def fit_runs(
                     continue
                 take = spec.k if spec.init == "random" else 1
                 best = sorted(picked[r], key=lambda t: t[0])[:take]
-                new = np.array([v for _, v in best], dtype=float)
+                # With fewer distinct points than centres, points serve again.
+                new = np.resize(np.array([v for _, v in best], dtype=float), (take, dim))
                 chosen[r] = new if chosen[r] is None else np.vstack([chosen[r], new])
         _parallel_starts(rows, runs, chosen, dim)
         centres = [np.asarray(c, dtype=float) for c in chosen]

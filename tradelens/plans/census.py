@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.columns import hash_fraction, one_hot_array
 from tradelens.ml import features, metrics
 from tradelens.operators.tables import split_by_hash
-from tradelens.session import read_table
+from tradelens.session import checkpointed, read_table
 
 NUMERIC = ("age", "fnlwgt", "capital_gain", "capital_loss", "hours_per_week")
 TEXT = (
@@ -156,6 +156,7 @@ def income_classifier(spark: SparkSession, root: str) -> DataFrame:
     test = parts.where(F.col("split") == "test")
     model = LogisticRegression(regParam=0.01, elasticNetParam=0.0, maxIter=1000, fitIntercept=True).fit(train)
     scored = model.transform(test).select("label", F.get(vector_to_array("probability"), 1).alias("p"))
+    scored = checkpointed(scored, "income-scores")
     roc, _ = metrics.exact_curve_areas(scored, "p", "label")
     table = metrics.threshold_table(scored, "p", "label")
     return table.select(

@@ -2,7 +2,8 @@
 
 Nulls are written as the marker ``\\N`` and empty strings as a quoted empty
 field, so the two stay apart on the way back; white space is kept as
-written and timestamps keep microseconds.  A write refuses a folder that
+written and timestamps keep microseconds.  Backslashes and line breaks inside
+texts are written as ``\\\\``, ``\\n`` and ``\\r``, so a row is always one line.  A write refuses a folder that
 holds or lies inside the table's own input files, and overwrites only when
 asked.
 """
@@ -10,9 +11,11 @@ asked.
 from __future__ import annotations
 
 import os
-from urllib.parse import urlparse
+from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\\N"
@@ -32,31 +35,45 @@ def _options(sep: str) -> dict:
     }
 
 
-def _local(path: str) -> str:
-    parsed = urlparse(path)
-    return os.path.normpath(parsed.path if parsed.scheme in ("", "file") else path)
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host of its file system, whichever way it was written."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toString().rstrip("/")
 
 
-def _overlaps(out_path: str, inputs: list[str]) -> bool:
-    out = _local(out_path)
-    for f in inputs:
-        folder = os.path.dirname(_local(f))
-        for a, b in ((out, folder), (folder, out)):
-            if a == b or a.startswith(b.rstrip("/") + "/"):
-                return True
-        if _local(f) == out:
-            return True
-    return False
+def _overlaps(spark: SparkSession, out_path: str, inputs: list[str]) -> bool:
+    out = _qualified(spark, out_path)
+    folders = {_qualified(spark, folder) for folder in {os.path.dirname(unquote(f)) for f in inputs}}
+    return any(f"{out}/".startswith(f"{folder}/") or f"{folder}/".startswith(f"{out}/") for folder in folders)
+
+
+def _escaped(text: Column) -> Column:
+    for raw, written in (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r")):
+        text = F.replace(text, F.lit(raw), F.lit(written))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    """A mark counts only after an even number of backslashes; each pair of these is one in the text."""
+    for mark, raw in (("n", "\n"), ("r", "\r")):
+        text = F.regexp_replace(text, rf"(?<!\\)((?:\\\\)*)\\{mark}", f"$1{raw}")
+    return F.replace(text, F.lit(r"\\"), F.lit("\\"))
+
+
+def _with_texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({name: change(df[name]) for name in texts})
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", overwrite: bool = False) -> None:
     """Write ``df`` as delimited text with one header line per file to ``path``."""
-    if _overlaps(path, df.inputFiles()):
+    if _overlaps(df.sparkSession, path, df.inputFiles()):
         raise ValueError(f"refusing to write {path}: it overlaps the input of the table")
     mode = "overwrite" if overwrite else "errorifexists"
-    df.write.mode(mode).options(**_options(sep)).option("emptyValue", '""').csv(path)
+    _with_texts(df, _escaped).write.mode(mode).options(**_options(sep)).option("emptyValue", '""').csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read files written by ``write_delimited`` under an explicit schema."""
-    return spark.read.schema(schema).options(**_options(sep)).option("emptyValue", "").csv(path)
+    written = spark.read.schema(schema).options(**_options(sep)).option("emptyValue", "").csv(path)
+    return _with_texts(written, _unescaped)
