@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tradelens.session import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Kinds of characters, each as a pattern of all that it is not; what none of them has is the last kind.
-CHARACTER_KINDS = (r"[^\p{Ll}\p{Lo}\p{M}]+", r"[^\p{Lu}\p{Lt}]+", r"[^0-9]+", r"[^\x20\x09-\x0D]+", r"[^.,;:?'()-]+")
+#: What makes up most of a text: letters that aren't capitals, and spaces.
+SMALL_LETTERS_AND_SPACES = r"[\p{Ll}\p{Lo}\p{M} ]+"
+#: The rarer kinds of characters, each as a pattern of all that it is not: other blanks, capitals, digits, punctuation.
+RARER_KINDS = (r"[^\x09-\x0D]+", r"[^\p{Lu}\p{Lt}]+", r"[^0-9]+", r"[^.,;:?'()-]+")
 
 
 @dataclass(frozen=True)
@@ -37,35 +39,57 @@ def words_of(text: str | Column) -> Column:
 
 
 def kind_counts(text: Column) -> Column:
-    """How many characters of each kind a text has."""
-    counts = [F.length(F.regexp_replace(text, others, "")) for others in CHARACTER_KINDS]
-    return bound(
-        F.array(*counts),
-        lambda known: F.concat(known, F.array(F.length(text) - F.aggregate(known, F.lit(0), lambda a, b: a + b))),
-    )
+    """How many characters of each kind a text has: small letters, blanks, capitals, digits, punctuation, others.
+
+    Only what is left without small letters and spaces is searched for the rarer kinds.
+    """
+    spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+
+    def counts(rest: Column) -> Column:
+        found = F.struct(
+            spaces.alias("spaces"),
+            F.length(rest).alias("rest"),
+            F.array(*[F.length(F.regexp_replace(rest, others, "")) for others in RARER_KINDS]).alias("rarer"),
+        )
+        return bound(
+            found,
+            lambda n: F.array(
+                F.length(text) - n["rest"] - n["spaces"],
+                n["spaces"] + n["rarer"][0],
+                *[n["rarer"][i] for i in range(1, len(RARER_KINDS))],
+                n["rest"] - F.aggregate(n["rarer"], F.lit(0), lambda a, b: a + b),
+            ),
+        )
+
+    return bound(F.regexp_replace(text, SMALL_LETTERS_AND_SPACES, ""), counts)
 
 
 def repeated_words(words: Column, window: int = 3) -> Column:
     """How many words lie in a run of ``window`` words that the text has twice or more, the first time included.
 
-    The runs are sorted by their hashes, so equal ones become neighbours; each
+    Most texts have no such run, which their distinct hashes tell.  In others
+    the runs are sorted by their hashes, so equal ones become neighbours; each
     repeated run then covers the words from its place up to the next one's.
     """
     runs = F.transform(
-        F.sequence(F.lit(0), F.size(words) - window),
-        lambda i: F.struct(F.xxhash64(*[F.get(words, i + k) for k in range(window)]).alias("run"), i.alias("at")),
+        F.slice(words, 1, F.greatest(F.size(words) - window + 1, F.lit(0))),
+        lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, window)]),
     )
     twins = lambda ordered: F.filter(
         ordered,
         lambda x, i: F.coalesce(x["run"] == F.get(ordered, i - 1)["run"], F.lit(False))
         | F.coalesce(x["run"] == F.get(ordered, i + 1)["run"], F.lit(False)),
     )
-    places = bound(F.sort_array(runs), lambda ordered: F.sort_array(F.transform(twins(ordered), lambda x: x["at"])))
-    covered = bound(
-        places, lambda at: F.transform(at, lambda x, i: F.least(F.lit(window), F.coalesce(F.get(at, i + 1) - x, F.lit(window))))
-    )
-    total = F.aggregate(covered, F.lit(0), lambda a, b: a + b)
-    return F.when(F.size(words) >= window, total).otherwise(0).cast("long")
+
+    def covered(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda run, i: F.struct(run.alias("run"), i.alias("at")))
+        places = bound(F.sort_array(placed), lambda ordered: F.sort_array(F.transform(twins(ordered), lambda x: x["at"])))
+        reach = lambda at: F.transform(at, lambda x, i: F.least(F.lit(window), F.coalesce(F.get(at, i + 1) - x, F.lit(window))))
+        return F.aggregate(bound(places, reach), F.lit(0), lambda a, b: a + b)
+
+    return bound(
+        runs, lambda hashes: F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered(hashes)).otherwise(0)
+    ).cast("long")
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -81,7 +105,7 @@ def language_references(docs: DataFrame, common_words: int = 30) -> list[Languag
     """
     labelled = docs.where("lang is not null and text is not null").select("lang", "text")
     counts = labelled.select("lang", kind_counts(F.col("text")).alias("kinds"))
-    sums = [F.sum(F.col("kinds")[i]).alias(f"k{i}") for i in range(len(CHARACTER_KINDS) + 1)]
+    sums = [F.sum(F.col("kinds")[i]).alias(f"k{i}") for i in range(len(RARER_KINDS) + 2)]
     kinds = {row.lang: [float(n or 0) for n in row[1:]] for row in counts.groupBy("lang").agg(*sums).collect()}
     words = labelled.select("lang", F.explode(words_of("text")).alias("word")).groupBy("lang", "word").count()
     totals = words.groupBy("lang").agg(F.sum("count").alias("total"))
@@ -114,24 +138,37 @@ def nearest_kinds(text: Column, references: list[LanguageReference]) -> Column:
 
 
 def nearest_words(words: Column, references: list[LanguageReference]) -> Column:
-    """Distance of a text's common words, all others taken together, to the nearest language."""
+    """Distance of a text's common words, all others taken together, to the nearest language.
+
+    A word that the text lacks adds half its share in the language, so only
+    those that the text has are looked at one by one.
+    """
     listed = sorted({word for r in references for word in r.words})
     common = F.sort_array(F.filter(words, lambda word: word.isin(listed)))
     size = F.greatest(F.size(words), F.lit(1))
 
     def shares(found: Column) -> Column:
-        """Share of every listed word, from where its run ends in the sorted common words."""
+        """Each common word's place in the list and its share, from where its run ends in the sorted words."""
         ends = F.filter(F.sequence(F.lit(0), F.size(found)), lambda i: (i > 0) & ~F.get(found, i - 1).eqNullSafe(F.get(found, i)))
-        runs = bound(ends, lambda e: F.transform(e, lambda x, i: x - F.coalesce(F.get(e, i - 1), F.lit(0))))
-        names = F.array_distinct(found)
-        known = lambda n, r: F.transform(F.lit(listed), lambda w: F.coalesce(F.get(r, F.array_position(n, w).cast("int") - 1), F.lit(0)) / size)
-        listed_shares = bound(F.struct(names.alias("n"), runs.alias("r")), lambda x: known(x["n"], x["r"]))
-        return F.concat(listed_shares, F.array(1 - F.size(found) / size))
+        return bound(
+            ends,
+            lambda e: F.transform(
+                e,
+                lambda x, i: F.struct(
+                    (F.array_position(F.lit(listed), F.get(found, x - 1)).cast("int") - 1).alias("word"),
+                    ((x - F.coalesce(F.get(e, i - 1), F.lit(0))) / size).alias("share"),
+                ),
+            ),
+        )
 
-    rows = [[r.words.get(word, 0.0) for word in listed] for r in references]
-    return bound(
-        bound(common, shares), lambda p: F.array_min(F.array(*[divergence(p, [*row, 1 - sum(row)]) for row in rows]))
-    )
+    def distance(found: Column, reference: LanguageReference) -> Column:
+        row = F.lit([reference.words.get(word, 0.0) for word in listed])
+        known = sum(reference.words.values())
+        rest = _term(1 - F.aggregate(found, F.lit(0.0), lambda total, x: total + x["share"]), F.lit(1 - known))
+        excess = lambda x: bound(F.get(row, x["word"]), lambda q: _term(x["share"], q) - q / 2)
+        return F.aggregate(found, rest + known / 2, lambda total, x: total + excess(x))
+
+    return bound(bound(common, shares), lambda found: F.array_min(F.array(*[distance(found, r) for r in references])))
 
 
 def judged_quality(
