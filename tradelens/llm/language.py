@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,8 @@ WORDS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 #: Scored words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+#: New words that are scored together.
+NEW_WORDS = 2000
 #: Words of a text that are labelled at once, windows that are labelled side by side, and texts taken up together.
 WINDOW, SIDE_BY_SIDE, TEXTS = 500, 500, 1000
 
@@ -65,7 +68,10 @@ def posteriors(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray)
 
 @dataclass(frozen=True)
 class WordTagger:
-    """Learned weights: a row of language scores for each feature, and for each language what may follow it."""
+    """Learned weights: a row of language scores for each feature, and for each language what may follow it.
+
+    ``weights`` ends with a row of zeros, which unknown features get.
+    """
 
     languages: list[str]
     features: dict[str, int]
@@ -73,9 +79,13 @@ class WordTagger:
     transitions: np.ndarray
     lexicon: dict[str, str]
 
-    def scores(self, word: str) -> np.ndarray:
-        known = [i for i in map(self.features.get, word_features(word, self.lexicon)) if i is not None]
-        return np.add.reduce(self.weights[known])
+    def scores(self, words: list[str]) -> np.ndarray:
+        """A row of language scores for each word."""
+        rows, starts = [], []
+        for word in words:
+            starts.append(len(rows))
+            rows += [self.features.get(feature, -1) for feature in word_features(word, self.lexicon)]
+        return np.add.reduceat(self.weights[rows], starts)
 
     @property
     def memory(self) -> int:
@@ -143,7 +153,7 @@ def train_tagger(
         speed_m += up_m**2
         weights += 0.3 * up_w / np.sqrt(speed_w)
         moves += 0.3 * up_m / np.sqrt(speed_m)
-    return WordTagger(languages, features, weights, moves, lexicon)
+    return WordTagger(languages, features, np.vstack([weights, np.zeros(len(languages))]), moves, lexicon)
 
 
 def labelled_excerpts(
@@ -173,21 +183,29 @@ def labelled_excerpts(
 
 
 class ScoredWords(dict):
-    """Row of each word seen before in ``table``, which holds the words' language scores."""
+    """Row of each word seen before in ``table``, which holds the words' language scores once ``score_new`` has run."""
 
     def __init__(self, tagger: WordTagger) -> None:
         super().__init__()
         self.tagger = tagger
         self.table = np.empty((1024, len(tagger.languages)))
+        self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
-        row = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.empty_like(self.table)])
-        self.table[row] = self.tagger.scores(word)
-        self[word] = row
+        if len(self.new) == NEW_WORDS:
+            self.score_new()
+        row = self[word] = len(self)
+        self.new.append(word)
         return row
 
+    def score_new(self) -> None:
+        if not self.new:
+            return
+        while len(self) > len(self.table):
+            self.table = np.concatenate([self.table, np.empty_like(self.table)])
+        self.table[len(self) - len(self.new) : len(self)] = self.tagger.scores(self.new)
+        self.new = []
+
 
 def predict(texts: list[str | None], seen: ScoredWords) -> list[tuple[str, float]]:
     """Language and score of each text: the one with the largest share of the words' probabilities.
@@ -209,6 +227,7 @@ def predict(texts: list[str | None], seen: ScoredWords) -> list[tuple[str, float
             for start in range(0, len(rows), WINDOW):
                 first, last = max(0, start - margin), start + WINDOW + margin
                 windows.append((i, rows[first:last], start - first))
+    seen.score_new()
     windows.sort(key=lambda window: -len(window[1]))
     for at in range(0, len(windows), SIDE_BY_SIDE):
         some = windows[at : at + SIDE_BY_SIDE]
@@ -235,12 +254,13 @@ def with_language(docs: DataFrame, tagger: WordTagger) -> DataFrame:
     """
 
     @F.pandas_udf("lang_pred string, score double")
-    def label(batches: pd.Series) -> pd.DataFrame:
+    def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         seen = ScoredWords(tagger)
-        found = []
-        for start in range(0, len(batches), TEXTS):
-            found += predict(batches[start : start + TEXTS].to_list(), seen)
-        return pd.DataFrame(found, columns=["lang_pred", "score"])
+        for texts in batches:
+            found = []
+            for start in range(0, len(texts), TEXTS):
+                found += predict(texts[start : start + TEXTS].to_list(), seen)
+            yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     others = docs.drop("lang_pred", "score")
     return others.withColumn("labelled_text", label("text")).select(*others.columns, "labelled_text.*")
