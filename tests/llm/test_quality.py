@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tradelens.llm.quality import document_quality, judged_quality
+from tradelens.llm.quality import document_quality, judged_quality, language_references
 
 SCHEMA = "doc_id long, text string, lang string, n_words string"
 
@@ -50,6 +50,20 @@ def test_junk_goes_and_clean_texts_stay(spark, rows):
     assert not any(kept[i] for i in range(200, 209))
 
 
+def test_texts_without_common_words_go(spark):
+    """Made-up clean texts, a quarter of them common words as in real languages, and lower-case gibberish."""
+    rng = random.Random(4)
+    common = ["the", "of", "and", "to", "in", "is", "was", "for"]
+    rare = lambda: "".join(rng.choices("aeioulnrst", k=rng.randint(2, 9)))
+    text = lambda share: " ".join(rng.choice(common) if rng.random() < share else rare() for _ in range(200))
+    clean = spark.createDataFrame([(i, text(0.25), "xa", "x") for i in range(100)], SCHEMA)
+    piped = " | ".join(rare() for _ in range(200))
+    others = spark.createDataFrame([(0, text(0.25), None, "x"), (1, text(0), None, "x"), (2, piped, None, "x")], SCHEMA)
+    found = {r.doc_id: r for r in judged_quality(others, references=language_references(clean)).collect()}
+    assert [found[i].kept for i in range(3)] == [True, False, False]
+    assert not found[1].base_failed and found[1].words_missing > 0.9
+
+
 def test_without_languages_only_the_counts_decide(spark, rows):
     unlabelled = spark.createDataFrame([(i, text, None, "x") for i, text, _, _ in rows], SCHEMA)
     assert all(r.kept != r.base_failed for r in judged_quality(unlabelled).collect())

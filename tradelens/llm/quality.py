@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -138,10 +140,16 @@ def nearest_kinds(text: Column, references: list[LanguageReference]) -> Column:
 
 
 def nearest_words(words: Column, references: list[LanguageReference]) -> Column:
-    """Distance of a text's common words, all others taken together, to the nearest language.
+    """How a text's common words differ from the nearest language's: ``distance`` and ``missing``.
 
-    A word that the text lacks adds half its share in the language, so only
-    those that the text has are looked at one by one.
+    ``distance`` takes all other words together.  A word that the text lacks
+    adds half its share in the language, so only those that the text has are
+    looked at one by one.  As common words make up a small part of any text,
+    only overused ones bring the distance near 1.
+
+    ``missing`` is the part, from 0 to 1, of the language's common words that the
+    text lacks.  A word counts for no more than its share in the language, or one
+    occurrence if that is more, so no overused word makes up for the others.
     """
     listed = sorted({word for r in references for word in r.words})
     common = F.sort_array(F.filter(words, lambda word: word.isin(listed)))
@@ -168,7 +176,20 @@ def nearest_words(words: Column, references: list[LanguageReference]) -> Column:
         excess = lambda x: bound(F.get(row, x["word"]), lambda q: _term(x["share"], q) - q / 2)
         return F.aggregate(found, rest + known / 2, lambda total, x: total + excess(x))
 
-    return bound(bound(common, shares), lambda found: F.array_min(F.array(*[distance(found, r) for r in references])))
+    def missing(found: Column, reference: LanguageReference) -> Column:
+        known = sum(reference.words.values())
+        if not known:
+            return F.lit(1.0)
+        row = F.lit([reference.words.get(word, 0.0) for word in listed])
+        most = lambda q: F.when(q > 0, F.greatest(q, 1 / size)).otherwise(0.0)
+        usual = lambda x: bound(F.get(row, x["word"]), lambda q: F.least(x["share"], most(q)))
+        return F.greatest(F.lit(0.0), 1 - F.aggregate(found, F.lit(0.0), lambda total, x: total + usual(x)) / known)
+
+    nearest = lambda measure, found: F.array_min(F.array(*[measure(found, r) for r in references]))
+    return bound(
+        bound(common, shares),
+        lambda found: F.struct(nearest(distance, found).alias("distance"), nearest(missing, found).alias("missing")),
+    )
 
 
 def judged_quality(
@@ -178,18 +199,21 @@ def judged_quality(
     max_repeated: float = 0.5,
     max_kinds: float = 0.06,
     max_words: float = 0.25,
+    max_missing: float = 0.65,
     references: list[LanguageReference] | None = None,
 ) -> DataFrame:
     """Counts and verdict for every document.
 
     Returns for each input row: ``doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, kept, kinds_distance,
-    words_distance``.  A text fails at once with under ``min_words`` words or over
-    ``max_repeated`` of them in repeated runs.  Others are kept if their character
-    kinds and their common words are near enough to one of the languages; a
-    shorter text has too few words to compare and its distances are null.  They
-    are null, too, when no language is known.  A null text is empty.  References
-    come from all texts with a ``lang`` unless they are given.
+    words_distance, words_missing``.  A text fails at once with under
+    ``min_words`` words or over ``max_repeated`` of them in repeated runs.  Others
+    are kept if their character kinds and their common words are near enough to
+    one of the languages, and if they lack no more than ``max_missing`` of one
+    language's common words.  A shorter text has too few words to compare and
+    its last three values are null.  They are null, too, when no language is
+    known.  A null text is empty.  References come from all texts with a ``lang``
+    unless they are given.
     """
     references = language_references(docs) if references is None else references
     text = F.coalesce("text", F.lit(""))
@@ -199,9 +223,11 @@ def judged_quality(
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             repeated_words(w).alias("n_repeat_words"),
-            (F.when(F.size(w) >= min_words, nearest_words(w, references)) if references else F.lit(None).cast("double")).alias(
-                "words_distance"
-            ),
+            (
+                F.when(F.size(w) >= min_words, nearest_words(w, references))
+                if references
+                else F.lit(None).cast("struct<distance: double, missing: double>")
+            ).alias("nearest"),
         ),
     )
     long_enough = F.col("w.n_words") >= min_words
@@ -214,7 +240,8 @@ def judged_quality(
         kinds.alias("kinds_distance"),
     )
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    near = (F.coalesce("kinds_distance", F.lit(0.0)) <= max_kinds) & (F.coalesce("words_distance", F.lit(0.0)) <= max_words)
+    limits = {"kinds_distance": max_kinds, "nearest.distance": max_words, "nearest.missing": max_missing}
+    near = reduce(and_, [F.coalesce(name, F.lit(0.0)) <= limit for name, limit in limits.items()])
     return measured.select(
         "doc_id",
         "n_words",
@@ -225,7 +252,8 @@ def judged_quality(
         failed.alias("base_failed"),
         (~failed & near).alias("kept"),
         "kinds_distance",
-        "words_distance",
+        F.col("nearest.distance").alias("words_distance"),
+        F.col("nearest.missing").alias("words_missing"),
     )
 
 
