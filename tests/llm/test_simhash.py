@@ -4,6 +4,8 @@ import xxhash
 
 from tradelens.llm.graph import connected_components
 from tradelens.llm.simhash import fingerprint, near_duplicates, unique_documents
+from tradelens.llm.storage import stored
+from tradelens.llm.substrings import without_passages
 
 SCHEMA = "doc_id long, text string, component string"
 
@@ -55,8 +57,21 @@ def test_one_document_of_each_group_stays(spark):
     assert {r.doc_id for r in kept.collect()} == {group for _, _, group in brute_force(rows)}
 
 
+def test_one_row_stays_of_rows_with_equal_or_no_ids(spark):
+    """Made-up texts, stored several times under one id or none."""
+    texts = [" ".join(f"{name}{i}" for i in range(100)) for name in "abcd"]
+    rows = [(1, texts[0], "x")] * 3 + [(None, texts[1], "x")] * 2 + [(None, texts[2], "x"), (5, texts[2], "x")]
+    rows += [(1, texts[3], "x"), (0, texts[3], "x")]
+    kept = unique_documents(spark.createDataFrame(rows, SCHEMA).repartition(4))
+    expected = [(0, texts[3]), (1, texts[0]), (5, texts[2]), (None, texts[1])]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == expected
+    whole = without_passages(stored(kept, "unique"))
+    assert sorted(((r.doc_id, r.text) for r in whole.collect()), key=str) == expected
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+    assert unique_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
 def test_fingerprint_of_few_words():

@@ -8,7 +8,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.graph import connected_components, local_components
@@ -40,15 +40,15 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
 
 
-def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every document."""
+def text_fingerprint(text: str | Column, shingle: int = 3) -> Column:
+    """Fingerprint of a text, its 64 bits as a signed long."""
 
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
         found = np.fromiter((fingerprint(text, shingle) for text in texts), dtype=np.uint64, count=len(texts))
         return pd.Series(found.view(np.int64))
 
-    return docs.select("doc_id", fingerprints(F.col("text").cast("binary")).alias("fingerprint"))
+    return fingerprints(F.col(text).cast("binary") if isinstance(text, str) else text.cast("binary"))
 
 
 def close_fingerprints(prints: DataFrame, max_distance: int = 3, blocks: int = 6) -> DataFrame:
@@ -110,6 +110,14 @@ def _as_links(found: list[np.ndarray]) -> pd.DataFrame:
     return pd.DataFrame(np.concatenate([np.empty((0, 2), dtype=np.int64), *found]), columns=["a", "b"])
 
 
+def with_groups(prints: DataFrame, max_distance: int = 3) -> DataFrame:
+    """``prints`` with ``group``, equal for all rows whose ``fingerprint`` is reachable by links."""
+    links = close_fingerprints(prints.select("fingerprint").distinct(), max_distance)
+    groups = connected_components(links).withColumnRenamed("node", "fingerprint")
+    grouped = prints.join(groups, "fingerprint", "left")
+    return grouped.withColumn("group", F.coalesce("component", "fingerprint")).drop("component")
+
+
 def near_duplicates(docs: DataFrame, *, shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """Near-duplicate groups of documents: ``doc_id, fingerprint`` (signed long)``, component_id``.
 
@@ -120,19 +128,31 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, max_distance: int = 3)
     fingerprints are compared once.  Other columns are ignored; an empty table
     gives an empty result.
     """
-    prints = stored(with_fingerprints(docs, shingle), "fingerprints")
-    links = close_fingerprints(prints.select("fingerprint").distinct(), max_distance)
-    groups = connected_components(links).withColumnRenamed("node", "fingerprint")
-    grouped = prints.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint"))
+    prints = stored(docs.select("doc_id", text_fingerprint("text", shingle).alias("fingerprint")), "fingerprints")
+    grouped = with_groups(prints, max_distance)
     first = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(first, "group").select("doc_id", "fingerprint", "component_id")
 
 
-def unique_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document (the smallest id) of each near-duplicate group, all columns kept."""
-    groups = near_duplicates(docs, **options)
-    first = groups.groupBy(F.col("component_id").alias("kept_id")).agg(F.lit(1).alias("one"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi")
+def unique_documents(docs: DataFrame, *, shingle: int = 3, max_distance: int = 3) -> DataFrame:
+    """``docs`` with exactly one row of each near-duplicate group, all columns kept.
+
+    It is a row with the group's smallest id; one without an id stays only if no
+    row of the group has any.  Ids may repeat, so rows are told apart by a number
+    that is stored with them.
+    """
+    numbered = stored(
+        docs.select(
+            F.struct("*").alias("document"),
+            text_fingerprint("text", shingle).alias("fingerprint"),
+            F.monotonically_increasing_id().alias("row"),
+        ),
+        "numbered-documents",
+    )
+    prints = numbered.select("fingerprint", "row", F.col("document.doc_id").alias("doc_id"))
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint", "row")
+    first = with_groups(prints, max_distance).groupBy("group").agg(F.min(place).alias("first")).select("first.row")
+    return numbered.join(first, "row", "left_semi").select("document.*")
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
