@@ -1,5 +1,8 @@
+import math
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tradelens.llm.mixing import mixed_corpus, mixed_documents, shard_quotas, source_targets
 
@@ -62,6 +65,31 @@ def test_the_corpus_repeats_documents_as_planned(spark, rows):
     assert {r.doc_id: r["count"] for r in corpus.groupBy("doc_id").count().collect()} == planned
 
 
+def test_every_written_file_is_a_shard_with_its_quotas(spark, scratch):
+    rows = [(i, "w " * (i * 7 % 90 + 1), "abc"[i // 1000], "x") for i in range(3000)]
+    docs, options = spark.createDataFrame(rows, SCHEMA), {"shards": 3, "shard_words": 30_000}
+    mixed_corpus(docs, **options).write.parquet(f"{scratch}/mixed")
+    files = {}
+    for r in spark.read.parquet(f"{scratch}/mixed").select("doc_id", F.input_file_name().alias("file")).collect():
+        files.setdefault(r.file, []).append(r.doc_id)
+
+    planned = mixed_documents(docs, **options).collect()
+    shards = {}
+    for r in planned:
+        for shard in r.shards:
+            shards.setdefault(shard, []).append(r.doc_id)
+    assert len(shards) == math.ceil(sum(r.size for r in planned) * 1.5 / 30_000) > 3
+    assert sorted(map(sorted, files.values())) == sorted(map(sorted, shards.values()))
+    assert all(ids != sorted(ids) for ids in files.values())
+
+    sources = sorted({(r.source, r.source_size, r.target) for r in planned})
+    quotas = shard_quotas(np.array([math.ceil(target * 1000 / size) for _, size, target in sources]), len(shards), seed=42)
+    for shard, ids in shards.items():
+        for (source, size, _), quota in zip(sources, quotas[shard]):
+            words = sum(i * 7 % 90 + 1 for i in ids if rows[i][2] == source)
+            assert abs(words - quota * size / 1000) <= 90 + size / 1000
+
+
 def test_empty_table(spark):
     assert mixed_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     assert mixed_corpus(spark.createDataFrame([], SCHEMA)).count() == 0

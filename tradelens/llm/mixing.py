@@ -1,4 +1,4 @@
-"""Mix document sources to target weights, with exact quotas and no global shuffle of the texts.
+"""Mix document sources to target weights, with exact quotas in every output shard.
 
 Every source's documents stand in a fixed pseudo-random order (by a hash of
 their id), cut into blocks of equal word counts.  A source whose target exceeds
@@ -7,7 +7,8 @@ drawn blocks among the output shards: at each node one multivariate
 hypergeometric draw decides how many blocks of each source go left, so every
 shard gets exact block quotas and the quotas of all shards add up to each
 source's total.  Each shard then takes its own run of the permuted blocks and
-shuffles it locally.
+shuffles it locally, so texts travel once, to their shard, and are never sorted
+as a whole.
 """
 
 from __future__ import annotations
@@ -80,30 +81,40 @@ def shard_quotas(drawn: np.ndarray, shards: int, seed: int) -> np.ndarray:
     return np.array(split(np.asarray(drawn, dtype=np.int64), shards))
 
 
-def mixed_documents(
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """How often the mix takes each document, and for which shards.
+
+    Returns one row per document: ``doc_id, source, size`` (words),
+    ``source_size, target`` (words, of its source) and ``shards``, the output
+    shard of each time the document is taken (an empty list when it is not).
+    The words taken from a source differ from its target by less than one
+    document.  The same input gives the same mix.  ``options`` are those of
+    ``planned_shards``.  Null ids and null sources are values like any other; a
+    null text has size 0; rows with equal ids get their own places in the order.
+    An empty table gives an empty result.  Other columns are ignored.
+    """
+    return planned_shards(docs, **options)[0]
+
+
+def planned_shards(
     docs: DataFrame,
     *,
     weights: tuple[float, ...] = SOURCE_WEIGHTS,
     share: float = 1.5,
     ceiling: float = 2.0,
     shards: int = 16,
+    shard_words: int = 10_000_000,
     blocks: int = 1000,
     buckets: int = 1024,
     seed: int = 42,
-) -> DataFrame:
-    """How often the mix takes each document, and for which shards.
-
-    Returns one row per document: ``doc_id, source, size`` (words),
-    ``source_size, target`` (words, of its source) and ``shards``, the output
-    shard of each time the document is taken (an empty list when it is not).
-    The words taken from a source differ from its target by less than one
-    document.  The same input gives the same mix.
-
-    ``blocks`` is the number of blocks a source is cut into; ``buckets`` splits
-    a source's documents for the running word count, so that no source is
-    summed in one task.  Null ids and null sources are values like any other; a
-    null text has size 0; rows with equal ids get their own places in the order.
-    An empty table gives an empty result.  Other columns are ignored.
+) -> tuple[DataFrame, int]:
+    """The table of ``mixed_documents``, and the number of shards.
+
+    There are ``shards`` shards, or more if they would else have over
+    ``shard_words`` words.  Each source is cut into ``blocks`` blocks, or more if
+    a shard would else get under 50 of them.  ``buckets`` splits a source's
+    documents for the running word count, so that no source is summed in one
+    task.
     """
     spark = docs.sparkSession
     sized = stored(
@@ -121,6 +132,8 @@ def mixed_documents(
     targets = source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, ceiling)
 
     plan = [row for row in targets.orderBy(F.col("source").asc_nulls_last()).collect()]
+    shards = max(shards, int(np.ceil(sum(row.target or 0.0 for row in plan) / shard_words)))
+    blocks = max(blocks, 50 * shards)
     drawn = np.array([_blocks_drawn(row.source_size, row.target, blocks) for row in plan], dtype=np.int64)
     ends = shard_quotas(drawn, shards, seed).cumsum(axis=0) if plan else np.zeros((shards, 0), dtype=np.int64)
     quotas = spark.createDataFrame(
@@ -141,10 +154,13 @@ def mixed_documents(
     middle = lambda k: F.col("at") + k * F.col("source_size") + F.col("size") / 2
     taken = F.filter(passes, lambda k: middle(k) < F.col("target"))
     block = lambda k: F.floor(middle(k) * blocks / F.col("source_size"))
-    shard = lambda k: F.size(F.filter("ends", lambda end: end <= block(k)))
-    return joined.select(
+    steps = F.lit([1 << i for i in reversed(range(shards.bit_length()))])
+    passed = lambda at, step, k: F.coalesce(F.get("ends", at + step - 1) <= block(k), F.lit(False))
+    shard = lambda k: F.aggregate(steps, F.lit(0), lambda at, step: F.when(passed(at, step, k), at + step).otherwise(at))
+    found = joined.select(
         "doc_id", "d.source", "size", "source_size", "target", F.transform(taken, shard).alias("shards")
     )
+    return found, shards
 
 
 def _blocks_drawn(size: int, target: float, blocks: int) -> int:
@@ -156,12 +172,14 @@ def mixed_corpus(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus itself: every document as often as the mix takes it, with all its columns.
 
     Rows with equal ids are taken as one document would be: each as often as the
-    first of them.  Rows are shuffled within their shard.
+    first of them.  Every partition is one shard, with its quota of each source,
+    and its rows are shuffled; written out, each file is a shard.
     """
-    plan = mixed_documents(docs, **options).groupBy("doc_id").agg(F.max("shards").alias("shards"))
+    planned, shards = planned_shards(docs, **options)
+    plan = planned.groupBy("doc_id").agg(F.max("shards").alias("shards"))
     plan = plan.select(F.col("doc_id").alias("mixed_id"), F.posexplode("shards").alias("copy", "shard"))
     joined = docs.join(plan, docs["doc_id"].eqNullSafe(plan["mixed_id"]))
-    return joined.sortWithinPartitions("shard", F.xxhash64("copy", "mixed_id")).select(
+    return joined.repartitionById(shards, "shard").sortWithinPartitions(F.xxhash64("copy", "mixed_id")).select(
         *[docs[c] for c in docs.columns]
     )
 
