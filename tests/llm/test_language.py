@@ -54,6 +54,15 @@ def test_held_out_texts_and_odd_rows(spark, rows):
     assert kept.count() == len(rows) - 3
 
 
+def test_labelled_rows_without_an_id(spark, rows):
+    docs = spark.createDataFrame(rows + [(None, text, lang, "x") for _, text, lang, _ in rows[:100]], SCHEMA)
+    found = with_language(docs, language.language_tagger(docs)).where("doc_id is null").collect()
+    assert len(found) == 100 and all(r.lang_pred == r.lang for r in found)
+    drawn = language.labelled_excerpts(docs.where("doc_id is null"), per_language=25, windows=1)
+    assert 20 < len(drawn) < 80
+    assert drawn == language.labelled_excerpts(docs.where("doc_id is null").repartition(3), per_language=25, windows=1)
+
+
 def test_windows_give_the_probabilities_of_the_whole_text(spark, rows, monkeypatch):
     tagger = language.language_tagger(spark.createDataFrame(rows, SCHEMA))
     texts = [r[1] for r in rows]

@@ -163,13 +163,15 @@ def labelled_excerpts(
 
     ``windows`` runs of up to ``width`` words, spread over the whole text, are
     taken from each drawn document.  These parameters bound what is collected.
+    Documents are drawn by id and text, so that those without an id aren't all
+    drawn together.
     """
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     counts = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not counts:
         return []
     chance = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])
-    drawn = labelled.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / (1 << 30) < chance[F.col("lang")])
+    drawn = labelled.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / (1 << 30) < chance[F.col("lang")])
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
     starts = F.transform(
         F.sequence(F.lit(0), F.lit(windows - 1)),
@@ -179,7 +181,8 @@ def labelled_excerpts(
         "doc_id", "lang", F.explode(F.array_distinct(starts)).alias("start"), "words"
     )
     rows = runs.select("doc_id", "start", "lang", F.slice("words", F.col("start") + 1, width).alias("words")).collect()
-    return [(r.lang, r.words) for r in sorted(rows, key=lambda r: (r.doc_id, r.start, r.words)) if r.words]
+    place = lambda r: (r.doc_id is None, r.doc_id, r.start, r.words, r.lang)
+    return [(r.lang, r.words) for r in sorted(rows, key=place) if r.words]
 
 
 class ScoredWords(dict):
