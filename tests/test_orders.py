@@ -103,6 +103,17 @@ def test_offer_upsert_is_idempotent(spark, small):
     assert once.count() == once.select("vendor_item_id").distinct().count()
 
 
+def test_second_batch_is_merged_into_the_stored_offers(spark, scratch):
+    columns = "vendor_item_id long, item_id long, vendor_id string, created_at string, offer_title string"
+    first = [(1, 1, "v", "2024-01-02 00:00:00", "a"), (2, 1, "v", "2024-01-02 00:00:00", "b")]
+    second = [(1, 1, "v", "2024-01-01 00:00:00", "older"), (2, 1, "v", "2024/01/03", "newer"), (3, 1, "v", "", "c")]
+    for name, batch in (("first", first), ("second", second)):
+        spark.createDataFrame(batch, columns).write.parquet(f"{scratch}/{name}/vendor_offers.parquet")
+        found = q.current_vendor_offers(spark, f"{scratch}/{name}", f"{scratch}/offers")
+    assert found.columns == ["vendor_item_id", "item_id", "vendor_id", "created_at", "offer_title"]
+    assert sorted(map(tuple, found.collect())) == [first[0], *second[1:]]
+
+
 def test_holdout_split_is_reproducible_and_close(spark, small):
     a = q.holdout_split(spark, small)
     b = q.holdout_split(spark, small).repartition(3)

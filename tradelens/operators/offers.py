@@ -29,6 +29,26 @@ def current_offers(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     )
 
 
+def merge_into_table(table: str, incoming: DataFrame) -> DataFrame:
+    """Upsert ``incoming`` offer versions into the table stored in folder ``table``; returns the table as it is then.
+
+    Each merge reads the newest finished ``version=<n>`` and writes the next one.
+    Earlier ones stay, so readers aren't disturbed and a failed merge changes
+    nothing.  The first merge creates the table.
+    """
+    spark = incoming.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    folder = path(table)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    versions = {int(p.getName().removeprefix("version=")): p for p in found if p.getName().startswith("version=")}
+    finished = [n for n, p in versions.items() if fs.exists(path(p, "_SUCCESS"))]
+    current = spark.read.parquet(f"{table}/version={max(finished)}") if finished else None
+    merged = f"{table}/version={max(versions, default=0) + 1}"
+    current_offers(current, incoming).write.parquet(merged)
+    return spark.read.parquet(merged)
+
+
 def price_changes(prices: DataFrame) -> DataFrame:
     """Per vendor item: changes, changes with a price, first and last price by change time, min and max price.
 

@@ -14,7 +14,7 @@ from tradelens.ml import features
 from tradelens.operators import offers
 from tradelens.operators import orders as ops
 from tradelens.operators import profiling, tables
-from tradelens.session import read_table
+from tradelens.session import job_dir, read_table
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -197,9 +197,12 @@ SELECT vendor_item_id, item_id, vendor_id, created_at, offer_title FROM (
 """
 
 
-def current_vendor_offers(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per vendor item: the latest version of each offer, merged as an upsert."""
-    return offers.current_offers(None, read_table(spark, root, "vendor_offers"))
+def current_vendor_offers(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """One current row per vendor item: the latest version of each offer, upserted into the stored offer table.
+
+    ``table`` is that table's folder; without one, a new table is started.
+    """
+    return offers.merge_into_table(table or job_dir(spark, "vendor-offers"), read_table(spark, root, "vendor_offers"))
 
 
 HOLDOUT_SPLIT_SEED = 20240101
