@@ -40,7 +40,7 @@ def test_report(spark):
         (None, "é\n\nz", "z\n\né", "q", None),  # a null id, and paragraphs in another order
         (3, "ab " * 100_000, "ab " * 50_000 + b, b, None),
     ]
-    found = fingerprints.version_report(spark.createDataFrame(rows, VERSIONS)).collect()
+    found = fingerprints.version_report(spark.createDataFrame(rows, VERSIONS).coalesce(1)).collect()
     assert len(found) == 5
     for (doc_id, text, edited, following, _), row in zip(rows, found):
         assert (row.doc_id, row.n_chars) == (doc_id, len(text or ""))

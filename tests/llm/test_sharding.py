@@ -38,11 +38,12 @@ def test_small_groups_of_equal_texts_stay_together(spark):
 
 
 def test_written_shards_hold_all_rows(spark, rows, scratch):
-    docs = spark.createDataFrame([r for r in rows if r[0] != 3001], SCHEMA)
+    docs = spark.createDataFrame([(*r, 1, 2) for r in rows], SCHEMA + ", shard int, slot int")
     write_shards(docs, f"{scratch}/shards", shards=5)
     written = spark.read.parquet(f"{scratch}/shards")
-    assert written.drop("shard", "slot").exceptAll(docs).count() == 0
-    assert written.count() == docs.count()
+    kept = docs.drop("shard")
+    assert written.select(kept.columns).exceptAll(kept).count() == kept.exceptAll(written.select(kept.columns)).count() == 0
+    assert {r.shard for r in written.select("shard").distinct().collect()} == set(range(5))
 
 
 def test_empty_table(spark):

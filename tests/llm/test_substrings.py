@@ -61,3 +61,12 @@ def test_texts_lose_the_same_passages(spark, rows):
 
 def test_empty_table(spark):
     assert passage_digests(spark.createDataFrame([], SCHEMA)).count() == 0
+    assert without_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_columns_of_any_name_stay(spark):
+    names = ["shared", "cut_id", "starts", "ends", "text_id", "row", "n_chars"]
+    docs = spark.createDataFrame([(i, "q" * 300, *range(7)) for i in (1, 1, 2)], ["doc_id", "text", *names])
+    found = without_passages(docs)
+    assert found.columns == docs.columns
+    assert [tuple(r) for r in found.collect()] == [(i, "", 0, 1, 2, 3, 4, 5, 0) for i in (1, 1, 2)]

@@ -21,7 +21,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType
+
+from tradelens.llm.storage import stored
 
 #: Words that decide equality (512 bits), and places that count strings.
 IDENTITY, COUNTS = 16, 256
@@ -72,42 +73,26 @@ def text_fingerprint(text: str | None) -> np.ndarray:
     return fingerprint((text or "").split("\n"))
 
 
-@F.pandas_udf(BinaryType())
-def fingerprints(texts: pd.Series) -> pd.Series:
-    """Column of fingerprints, as bytes."""
-    return pd.Series([text_fingerprint(text).tobytes() for text in texts], dtype=object)
-
+def edited_fingerprint(known: np.ndarray, before: str, after: str) -> np.ndarray:
+    """Fingerprint after an edit from the one before it: only paragraphs put in or taken out are hashed."""
+    was, now = Counter(before.split("\n")), Counter(after.split("\n"))
+    if was == now:
+        return known
+    return known + fingerprint((now - was).elements()) - fingerprint((was - now).elements())
 
-@F.pandas_udf(BinaryType())
-def edited_fingerprints(known: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
-    """Fingerprints after an edit from those before it: only paragraphs put in or taken out are hashed."""
-    found = []
-    for old, a, b in zip(known, before, after):
-        was, now = Counter((a or "").split("\n")), Counter((b or "").split("\n"))
-        vector = np.frombuffer(old, dtype=np.uint32)
-        if was != now:
-            vector = vector + fingerprint((now - was).elements()) - fingerprint((was - now).elements())
-        found.append(vector.tobytes())
-    return pd.Series(found, dtype=object)
 
-
-@F.pandas_udf(DoubleType())
-def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
+def likeness(left: np.ndarray, right: np.ndarray) -> float:
     """Share of their strings that two texts have in common, from 0 to 1, estimated from their fingerprints.
 
     Equal fingerprints give 1.  The standard error is about 0.06 at most.  A
     string that occurs n times counts n squared times, so boilerplate weighs more.
     """
-    found = []
-    for a, b in zip(left, right):
-        if a == b:
-            found.append(1.0)
-            continue
-        x, y = (np.frombuffer(v, dtype=np.uint32)[IDENTITY:] for v in (a, b))
-        apart, x, y = (v.view(np.int32).astype(np.float64) for v in (x - y, x, y))
-        size = x @ x + y @ y
-        found.append(float(np.clip(1 - apart @ apart / size, 0, 1)) if size else 0.0)
-    return pd.Series(found, dtype=float)
+    if np.array_equal(left, right):
+        return 1.0
+    x, y = left[IDENTITY:], right[IDENTITY:]
+    apart, x, y = (v.view(np.int32).astype(np.float64) for v in (x - y, x, y))
+    size = x @ x + y @ y
+    return float(np.clip(1 - apart @ apart / size, 0, 1)) if size else 0.0
 
 
 def revised_fingerprints(known: DataFrame, edits: DataFrame) -> DataFrame:
@@ -138,7 +123,7 @@ def revised_fingerprints(known: DataFrame, edits: DataFrame) -> DataFrame:
         F.array(*[F.sum(F.col("words")[i]) % (1 << 32) for i in range(IDENTITY + COUNTS)]).alias("words")
     )
 
-    @F.pandas_udf(BinaryType())
+    @F.pandas_udf("binary")
     def add(old: pd.Series, words: pd.Series) -> pd.Series:
         return pd.Series(
             [a if w is None else (np.frombuffer(a, dtype=np.uint32) + np.asarray(w).astype(np.uint32)).tobytes() for a, w in zip(old, words)],
@@ -164,17 +149,30 @@ def version_report(versions: DataFrame) -> DataFrame:
     repeated rows and ids are kept, other columns ignored, and an empty table gives
     an empty result.
     """
-    text, edited, following = (F.coalesce(c, F.lit("")) for c in ("text", "edited", "next_text"))
-    marked = versions.select(
-        "doc_id", text.alias("text"), edited.alias("edited"), fingerprints(text).alias("own"), fingerprints(following).alias("next")
-    )
-    marked = marked.withColumn("new", edited_fingerprints("own", "text", "edited"))
-    return marked.select(
+
+    @F.pandas_udf("own binary, new binary, near_edited double, near_next double")
+    def compare(texts: pd.Series, edited: pd.Series, following: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, after, other in zip(texts, edited, following):
+            own = text_fingerprint(text)
+            new = edited_fingerprint(own, text, after)
+            rows.append((own.tobytes(), new.tobytes(), likeness(own, new), likeness(own, text_fingerprint(other))))
+        return pd.DataFrame(rows, columns=["own", "new", "near_edited", "near_next"])
+
+    whole = versions.select("doc_id", *[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "edited", "next_text")])
+    marked = whole.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        hex_text("own").alias("fingerprint"),
-        hex_text("new").alias("edited_fingerprint"),
-        likeness("own", "new").alias("near_edited"),
-        likeness("own", "next").alias("near_next"),
+        compare("text", "edited", "next_text").alias("found"),
+    )
+    # Written here, so that Python gets few long texts at a time.
+    return stored(marked, "fingerprints").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        hex_text("found.own").alias("fingerprint"),
+        hex_text("found.new").alias("edited_fingerprint"),
+        "found.near_edited",
+        "found.near_next",
     )

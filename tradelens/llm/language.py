@@ -17,7 +17,7 @@ from tradelens.session import read_table
 WORDS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 #: Scored words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 #: New words that are scored together.
 NEW_WORDS = 2000
 #: Words of a text that are labelled at once, windows that are labelled side by side, and texts taken up together.
@@ -266,7 +266,7 @@ def with_language(docs: DataFrame, tagger: WordTagger) -> DataFrame:
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     others = docs.drop("lang_pred", "score")
-    return others.withColumn("labelled_text", label("text")).select(*others.columns, "labelled_text.*")
+    return others.select(F.struct("*").alias("row"), label("text").alias("found")).select("row.*", "found.*")
 
 
 def held_out(doc_id: str | Column) -> Column:

@@ -177,11 +177,11 @@ def mixed_corpus(docs: DataFrame, **options) -> DataFrame:
     """
     planned, shards = planned_shards(docs, **options)
     plan = planned.groupBy("doc_id").agg(F.max("shards").alias("shards"))
-    plan = plan.select(F.col("doc_id").alias("mixed_id"), F.posexplode("shards").alias("copy", "shard"))
-    joined = docs.join(plan, docs["doc_id"].eqNullSafe(plan["mixed_id"]))
-    return joined.repartitionById(shards, "shard").sortWithinPartitions(F.xxhash64("copy", "mixed_id")).select(
-        *[docs[c] for c in docs.columns]
-    )
+    plan = plan.select(F.col("doc_id").alias("planned_id"), F.posexplode("shards").alias("copy", "shard"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("mixed_id"))
+    joined = rows.join(plan, F.col("mixed_id").eqNullSafe(F.col("planned_id")))
+    placed = joined.repartitionById(shards, "shard").sortWithinPartitions(F.xxhash64("copy", "mixed_id"))
+    return placed.select("row.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -144,10 +144,17 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, path: str, **options) -> None:
-    """Write ``docs`` to the new folder ``path``, one subfolder ``shard=N`` for each shard, in slot order."""
-    plan = assign_shards(docs, **options).select(F.col("doc_id").alias("placed_id"), "shard", "slot")
-    joined = docs.join(plan, docs["doc_id"].eqNullSafe(plan["placed_id"])).drop("placed_id")
-    joined.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write ``docs`` to the new folder ``path``, one subfolder ``shard=N`` for each shard, in slot order.
+
+    Every row is written once, whether ids repeat or not.  A column ``shard`` of
+    ``docs`` is left out, as the folders take its name.
+    """
+    kept = F.struct(*[c for c in docs.columns if c.lower() != "shard"])
+    rows = stored(docs.select(kept.alias("row"), "text", F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    plan = assign_shards(rows.select(F.col("number").alias("doc_id"), "text"), **options)
+    plan = plan.select(F.col("doc_id").alias("number"), "shard", "slot")
+    placed = rows.select("row", "number").join(plan, "number").repartition("shard").sortWithinPartitions("shard", "slot")
+    placed.select("row.*", "shard").write.partitionBy("shard").parquet(path)
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -130,7 +130,9 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, max_distance: int = 3)
     """
     prints = stored(docs.select("doc_id", text_fingerprint("text", shingle).alias("fingerprint")), "fingerprints")
     grouped = with_groups(prints, max_distance)
-    first = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    # Stored, as Spark splits a large group among tasks only in a join of plain tables.
+    grouped = stored(grouped, "grouped-documents")
+    first = stored(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")), "groups")
     return grouped.join(first, "group").select("doc_id", "fingerprint", "component_id")
 
 

@@ -80,7 +80,9 @@ def repeated_strings(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        for batch in once_per_task(batches):
+            if not len(batch):
+                continue
             ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64))
             first = 0
             while first < len(ends):
@@ -177,7 +179,7 @@ def repeated_passages(docs: DataFrame, length: int = 200, bucket_bytes: int = 16
     sample = length - PERIOD + 1
     if sample < 64:
         raise ValueError("length must be at least 196")
-    texts = named_texts(docs).where(F.length("text") >= length).mapInArrow(once_per_task, "text_id string, text binary")
+    texts = named_texts(docs).where(F.length("text") >= length)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // bucket_bytes + 1)
 
@@ -218,7 +220,7 @@ def repeated_passages(docs: DataFrame, length: int = 200, bucket_bytes: int = 16
     covered = lambda places, size: (places, places + length)
 
     samples_met = stored(repeated_strings(texts, samples, alone, buckets, 5), "samples")
-    suspected = stored(_with_spans(texts, samples_met), "suspected-texts")
+    suspected = stored(_with_spans(texts.mapInArrow(once_per_task, "text_id string, text binary"), samples_met), "suspected-texts")
     starts_met = stored(repeated_strings(suspected, widened, before, buckets, 5), "suffixes")
     suspected = stored(_with_spans(suspected.select("text_id", "text"), starts_met), "suspected-texts")
     found = stored(repeated_strings(suspected, suffixes, covered, buckets, 7), "repeated-passages")
@@ -237,9 +239,12 @@ def cut(text: bytes, starts: list[int], ends: list[int]) -> bytes:
 
 
 def shared_texts(docs: DataFrame, length: int) -> DataFrame:
-    """``text_id`` of the texts of ``length`` bytes or more that several rows have: all of their bytes repeat."""
+    """``text_id`` of the texts of ``length`` bytes or more that several rows have: all of their bytes repeat.
+
+    They are stored, as Spark splits the copies of a text among tasks only in a join of plain tables.
+    """
     ids = named_texts(docs).where(F.length("text") >= length).select("text_id")
-    return ids.groupBy("text_id").count().where("count > 1").select("text_id", F.lit(True).alias("shared"))
+    return stored(ids.groupBy("text_id").count().where("count > 1").select("text_id", F.lit(True).alias("shared")), "shared-texts")
 
 
 def passage_digests(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -261,7 +266,7 @@ def passage_digests(docs: DataFrame, length: int = 200) -> DataFrame:
             rows.append((len(text) - len(kept), len(a), hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept_sha256"])
 
-    partly = suspected.join(spans, "text_id").select("text_id", digests("text", "starts", "ends").alias("cut"))
+    partly = stored(suspected.join(spans, "text_id").select("text_id", digests("text", "starts", "ends").alias("cut")), "cut-texts")
     whole = named_texts(docs, ("doc_id",)).select(
         "doc_id", "text_id", F.length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha256")
     )
@@ -288,17 +293,16 @@ def without_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     def shortened(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
         return pd.Series([cut(text, a, b).decode("utf-8", "ignore") for text, a, b in zip(texts, starts, ends)])
 
-    names = spans.select(F.col("text_id").alias("cut_id"), F.col("starts").alias("cut_from"), F.col("ends").alias("cut_to"))
-    names = names.join(shared_texts(docs, length).select(F.col("text_id").alias("cut_id"), "shared"), "cut_id", "full")
-    found = docs.join(names, F.md5(F.col("text").cast("binary")) == F.col("cut_id"), "left")
+    spans = stored(spans.join(shared_texts(docs, length), "text_id", "full"), "cuts")
+    rows = docs.select(F.struct("*").alias("row"), F.md5(F.col("text").cast("binary")).alias("text_id"))
+    found = rows.join(spans, "text_id", "left")
     none = F.array().cast("array<int>")
-    octets = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    left = shortened(octets, F.coalesce("cut_from", none), F.coalesce("cut_to", none))
-    text = F.when(F.col("shared"), F.lit("")).when(F.col("cut_from").isNotNull(), left).otherwise(docs["text"])
-    changed = found.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast("long"))
-    return changed.select(*docs.columns)
+    octets = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
+    left = shortened(octets, F.coalesce("starts", none), F.coalesce("ends", none))
+    text = F.when(F.col("shared"), F.lit("")).when(F.col("starts").isNotNull(), left).otherwise(F.col("row.text"))
+    changed = found.select("row", text.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return changed.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
