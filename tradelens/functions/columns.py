@@ -94,3 +94,27 @@ def one_hot_array(idx: Column | str, size: Column | int) -> Column:
         F.slice(F.sequence(F.lit(0), n), 1, n),
         lambda i: F.when(i == col_of(idx), F.lit(1.0)).otherwise(F.lit(0.0)),
     )
+
+
+def percent_text(part: Column | str, whole: Column | str, decimals: int = 4) -> Column:
+    """``part`` of ``whole`` (whole numbers from 0) as text like ``6.2500%``; null when ``whole`` is 0.
+
+    The division is done on integers, so an exact half is always rounded up.
+    """
+    part, whole, unit = col_of(part).cast("bigint"), F.nullif(col_of(whole).cast("bigint"), F.lit(0)), 10**decimals
+    doubled = part * (200 * unit) + whole
+    steps = (doubled - doubled % (2 * whole)) / (2 * whole)
+    steps = steps.cast("bigint")
+    digits = F.lpad((steps % unit).cast("string"), decimals, "0")
+    return F.concat(((steps - steps % unit) / unit).cast("bigint").cast("string"), F.lit("."), digits, F.lit("%"))
+
+
+def epoch_day(time: Column | str) -> Column:
+    """Days since 1970-01-01 of a timestamp in UTC, whatever the session's time zone."""
+    return F.floor(F.unix_micros(col_of(time)) / F.lit(86_400_000_000)).cast("int")
+
+
+def calendar_day(day: Column | str) -> Column:
+    """Date of a day number ``yyyyMMdd``; null if it is no calendar date."""
+    text = col_of(day).cast("string")
+    return F.when(F.length(text) == 8, F.try_to_timestamp(text, F.lit("yyyyMMdd")).cast("date"))

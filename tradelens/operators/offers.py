@@ -1,11 +1,13 @@
-"""Vendor offers: merging repeated versions into one current row per vendor item."""
+"""Vendor offers: current versions, prices over time, ranks within items and vendor scorecards."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.operators.tables import upsert_latest
+from tradelens.functions.columns import calendar_day, epoch_day, percent_text, zero_if_null
+from tradelens.operators.orders import COUNTED_DUTY, item_cancel_rate
+from tradelens.operators.tables import ranked_in_groups, upsert_latest
 
 
 def created_time(c: str = "created_at") -> Column:
@@ -76,3 +78,80 @@ def price_changes(prices: DataFrame) -> DataFrame:
         "min_price",
         "max_price",
     )
+
+
+def price_in_force(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Order lines with the price that their vendor item had at the end of the sale day, in UTC.
+
+    ``price_in_force`` and ``changed_at`` come from the latest priced change of the
+    item before that moment; of changes at one time the highest price counts.  Both
+    are null without such a change, a vendor item or a readable day.
+
+    Changes are reduced to the last of each item and day, and order lines to the
+    items and days that they ask for.  Only these are put in order of time, so an
+    item has at most two rows a day there, however many lines it has or how often
+    its price changes.  Lines then fetch their price by item and day.
+    """
+    day = F.unix_date(calendar_day("sale_day"))
+    priced = prices.where("price is not null and vendor_item_id is not null and changed_at is not null")
+    change = F.max(F.struct("changed_at", "price")).alias("change")
+    closing = priced.groupBy("vendor_item_id", epoch_day("changed_at").alias("day")).agg(change)
+    asked = lines.select("vendor_item_id", day.alias("day")).where("vendor_item_id is not null and day is not null").distinct()
+    both = asked.withColumn("asked", F.lit(True)).unionByName(closing, allowMissingColumns=True)
+    until = Window.partitionBy("vendor_item_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = both.withColumn("change", F.last("change", ignorenulls=True).over(until)).where("asked")
+    found = lines.select("serial_no", "sale_day", "vendor_item_id", "price", day.alias("day")).join(
+        known.select("vendor_item_id", "day", "change"), ["vendor_item_id", "day"], "left"
+    )
+    return found.select(
+        "serial_no", "sale_day", "vendor_item_id", "price", F.col("change.price").alias("price_in_force"), "change.changed_at"
+    )
+
+
+def offer_ranking(offers: DataFrame, prices: DataFrame, lines: DataFrame, cancels: DataFrame) -> DataFrame:
+    """Offers of each item ranked from 1: lowest current price, then lowest cancellation rate, then vendor item id.
+
+    ``offers`` has one row per vendor item.  Its ``price`` is that of the latest
+    priced change; offers without one come last.  An offer without counted
+    cancellations has rate 0.
+    """
+    latest = F.max(F.when(F.col("price").isNotNull(), F.struct("changed_at", "price"))).alias("latest")
+    current = prices.groupBy("vendor_item_id").agg(latest).select("vendor_item_id", F.col("latest.price").alias("price"))
+    rates = item_cancel_rate(lines, cancels).select("vendor_item_id", "cancel_rate")
+    known = offers.select("item_id", "vendor_item_id", "vendor_id").join(current, "vendor_item_id", "left")
+    known = known.join(rates, "vendor_item_id", "left").withColumn("cancel_rate", zero_if_null("cancel_rate", 0.0))
+    order = [F.col("price").asc_nulls_last(), F.col("cancel_rate").asc(), F.col("vendor_item_id").asc()]
+    return ranked_in_groups(known, "item_id", order).select(
+        "item_id", "rank", "vendor_item_id", "vendor_id", "price", "cancel_rate"
+    )
+
+
+def vendor_scorecard(offers: DataFrame, lines: DataFrame, cancels: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per vendor: offers, lines and units sold, share of lines cancelled, and mean delivery time.
+
+    ``offers`` has one row per vendor item; vendors are compared without spaces at
+    either end and in upper case.  Lines with one serial number are copies and count
+    once.  A line is cancelled if its order has a cancellation with the counted duty.
+    Delivery times that are null or negative are left out of the mean.  Lines are
+    summed up per vendor item before they meet the offers, and only lines that have
+    a delivery look for it.
+    """
+    once = lines.select("serial_no", "order_id", "vendor_item_id", "quantity", "delivery_id").dropDuplicates(["serial_no"])
+    cancelled = cancels.where(F.col("duty") == COUNTED_DUTY).select("order_id", F.lit(1).alias("cancelled")).distinct()
+    sold = once.join(cancelled, "order_id", "left").groupBy("vendor_item_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(zero_if_null("quantity")).alias("units"), F.count("cancelled").alias("cancelled_lines")
+    )
+    timed = deliveries.where("time_used >= 0 and delivery_id != 0").select("delivery_id", "time_used")
+    times = once.where("delivery_id != 0").join(timed, "delivery_id").groupBy("vendor_item_id").agg(
+        F.sum("time_used").alias("time"), F.count(F.lit(1)).alias("timed")
+    )
+    vendor = F.upper(F.trim("vendor_id")).alias("vendor_id")
+    of_offer = offers.select("vendor_item_id", vendor).join(sold, "vendor_item_id", "left").join(times, "vendor_item_id", "left")
+    total = lambda c: zero_if_null(F.sum(c)).cast("bigint")
+    scores = of_offer.groupBy("vendor_id").agg(
+        F.count(F.lit(1)).alias("offers"),
+        *[total(c).alias(c) for c in ("lines", "units", "cancelled_lines")],
+        F.try_divide(F.sum("time"), F.sum("timed")).alias("mean_time_used"),
+    )
+    percent = percent_text("cancelled_lines", "lines").alias("cancelled_percent")
+    return scores.select("vendor_id", "offers", "lines", "units", "cancelled_lines", percent, "mean_time_used")

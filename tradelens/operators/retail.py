@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.columns import day_key
+from tradelens.functions.columns import day_key, zero_if_null
 
 
 def dated_sales(sales: DataFrame) -> DataFrame:
@@ -67,3 +67,29 @@ def retailer_order_mismatch(orders: DataFrame) -> DataFrame:
     return orders.where(~F.col("approved").eqNullSafe(F.col("ordered"))).select(
         "period", "customer_code", "product_code", "needed", "approved", "ordered"
     )
+
+
+def stock_versus_sales(stock: DataFrame, sales: DataFrame) -> DataFrame:
+    """Units in stock and units sold per shop and item, over the days that both tables cover for the shop.
+
+    Shops are compared without spaces at either end.  A day counts if the shop has a
+    row in each table on it, whatever the item; ``days`` is their number.  A side
+    without rows for an item gives 0, and a shop without common days is absent.
+    Both tables are summed by shop, day and item first, so a busy shop is small
+    before it is joined to its days.
+    """
+    counted = stock.select(
+        F.trim("shop").alias("shop"), F.col("day").cast("bigint").alias("day"), F.col("item_code").cast("string").alias("item_code"),
+        F.col("quantity").cast("bigint").alias("stock_units"), F.lit(True).alias("in_stock"),
+    )
+    sold = dated_sales(sales).where("day is not null").select(
+        F.trim("shop").alias("shop"), "day", "item_code", F.col("quantity").alias("sold_units"), F.lit(True).alias("in_sales")
+    )
+    sums = lambda df, c, flag: df.groupBy("shop", "day", "item_code").agg(F.sum(c).alias(c), F.first(flag).alias(flag))
+    both = sums(counted, "stock_units", "in_stock").unionByName(sums(sold, "sold_units", "in_sales"), allowMissingColumns=True)
+    covered = both.groupBy("shop", "day").agg(F.max("in_stock").alias("a"), F.max("in_sales").alias("b")).where("a and b")
+    days = covered.groupBy("shop").agg(F.count(F.lit(1)).alias("days"))
+    items = both.join(covered.select("shop", "day"), ["shop", "day"], "left_semi").groupBy("shop", "item_code").agg(
+        zero_if_null(F.sum("stock_units")).cast("bigint").alias("stock_units"), zero_if_null(F.sum("sold_units"), 0.0).alias("sold_units")
+    )
+    return items.join(days, "shop").select("shop", "item_code", "days", "stock_units", "sold_units")

@@ -6,6 +6,7 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
     OneVsRest,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradelens.ml import kmeans, metrics, tuning
 from tradelens.operators.tables import split_by_hash
-from tradelens.session import job_dir, read_table
+from tradelens.session import checkpointed, job_dir, read_table
 from tradelens.sources import libsvm
 
 N_PIXELS = 16
@@ -215,3 +216,31 @@ def _holdout(sparse: DataFrame, seed: int) -> DataFrame:
     keyed = sparse.withColumn("v", array_to_vector(F.col("features")))
     key: list[Column | str] = ["label", F.col("features")]
     return split_by_hash(keyed, key, [0.7, 0.3], ["train", "test"], seed)
+
+
+def forest_nodes(model: RandomForestClassificationModel, path: str) -> DataFrame:
+    """All trees of a fitted forest as one node table, read from the model saved to the new folder ``path``.
+
+    Columns: ``tree, node`` (the root is 0), ``feature`` and ``threshold`` of the split (go
+    left when the feature is at most it), ``left_node, right_node``, and ``prediction``.
+    In a leaf all but the first two and the last are null.
+    """
+    model.save(path)
+    saved = SparkSession.active().read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    split = lambda c, kind: F.when(F.col("leftChild") >= 0, c).cast(kind)
+    return saved.select(
+        F.col("treeID").alias("tree"),
+        F.col("id").alias("node"),
+        split(F.col("split.featureIndex"), "int").alias("feature"),
+        split(F.get("split.leftCategoriesOrThreshold", F.lit(0)), "double").alias("threshold"),
+        split(F.col("leftChild"), "int").alias("left_node"),
+        split(F.col("rightChild"), "int").alias("right_node"),
+        F.col("prediction").cast("int").alias("prediction"),
+    )
+
+
+def digit_forest_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Nodes of a forest of 20 trees, at most 20 splits deep, fitted to all digit samples."""
+    digits = checkpointed(_digits(spark, root).select(F.col("label").cast("double").alias("label"), array_to_vector("pixels").alias("v")))
+    forest = RandomForestClassifier(numTrees=20, maxDepth=20, featuresCol="v", labelCol="label", seed=7)
+    return forest_nodes(forest.fit(digits), job_dir(spark, "digit-forest"))
