@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 
 from tradelens.session import checkpointed
 
-#: Settings while a table is written: shuffle files go once it is there, and Python gets few long texts at a time.
+#: Settings while a table is written: shuffle files go once it is there, Python gets few long texts at a time, and the
+#: table is compressed well.
 SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
