@@ -47,6 +47,13 @@ def test_centroid_confusion_matches_brute_force(spark, data_root, folder):
             assert got[(a, b)] == int(((y == a) & (pred == b)).sum())
     acc = float((pred == y).mean())
     assert all(abs(r.accuracy - acc) < 1e-12 for r in rows)
+    for r in rows:
+        hits = int(((y == r.label) & (pred == r.label)).sum())
+        for got, out_of in ((r.precision, pred), (r.recall, y)):
+            all_of = int((out_of == r.label).sum())
+            assert got is None if not all_of else abs(got - hits / all_of) < 1e-12
+        if r.f1 is not None:
+            assert abs(r.f1 - 2 * hits / int((pred == r.label).sum() + (y == r.label).sum())) < 1e-12
 
 
 def test_cluster_purity_matches_brute_force(spark, small):

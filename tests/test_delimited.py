@@ -52,6 +52,7 @@ def test_ingest_classifies_every_line(spark, scratch):
     assert rows == [(1, "烟酒店", 5), (2, "plain", 0), (7, "last", 9)]
     counts = {r.status: r.lines for r in result.counts(spark).collect()}
     assert counts == {"raw": 10, "kept": 3, "header": 3, "uncastable": 1, "width": 3}
+    assert result.table(spark).columns == ["id", "name", "qty"]
     reasons = sorted((r.reason, r.fields) for r in result.rejects(spark).collect())
     assert ("uncastable", 3) in reasons and ("width", 2) in reasons and ("width", 4) in reasons
 
@@ -84,3 +85,37 @@ def test_export_layouts_are_consistent():
             assert max(positions) < layout.exact_width
         assert all(f.dtype in ("string", "int", "bigint", "double") for f in layout.fields)
     assert [f.name for f in layouts.RETAILER_EXPORT.fields] == list(layouts.RETAILER_COLUMNS)
+
+
+def test_vendor_texts_keep_their_quotes(spark, scratch):
+    from tradelens.plans.ingest import ingest_vendor_items
+
+    # Made-up offers; the texts stand bare in this export, so a quote in them is part of the text.
+    blank = ",x" * 11
+    text = f'VENDORID,a,b,c\n7,70,V"9 {blank},2024-01-02 ,x\n"8","80",{blank},,x\n9,90,V1\n'
+    found = ingest_vendor_items(spark, _write(scratch, "vendors", text), os.path.join(scratch, "out"))
+    assert sorted(map(tuple, found.table(spark).collect())) == [(7, 70, 'V"9 ', "2024-01-02 "), (8, 80, "", "")]
+    assert {r.status: r.lines for r in found.counts(spark).collect()} == {"raw": 4, "header": 1, "width": 1, "kept": 2}
+
+
+def test_retail_exports_become_typed_tables(spark, scratch):
+    from tradelens.plans.ingest import ingest_retail
+
+    # Made-up sales, stock counts and retailer orders with empty fields and numbers that don't parse.
+    sales = "SALE_ID,a,b\n5,x,x,20240102030405 ,100001,2.0,,7.5, 利丰店\nn/a,x,x,,,two,1,1e2,\n"
+    stock = "L,ITEM,QTY,DAY,TIME,COM_NAME\nL1,100001,-1,20240102,03:04:05,利丰店 \nL2,,x,,,\n"
+    retailers = "p,o,n,卷烟编码\n" + ",".join(
+        ["202401", "11", "郊县", "200001", "明月", "44.1", "C1", " ", "路1号", "超市", "正常", "现金", "中", "城网"]
+        + ["7", "", "6.5", "三类", "11mg", "-", "0930"]
+    )
+    paths = [_write(scratch, name, text) for name, text in (("a", sales), ("b", stock), ("c", retailers))]
+    found = {name: res.table(spark).collect() for name, res in ingest_retail(spark, *paths, f"{scratch}/out").items()}
+    assert sorted(map(tuple, found["sales"]), key=repr) == [
+        (5, "20240102030405 ", "100001", 2.0, None, 7.5, " 利丰店"), (None, "", "", None, 1.0, 100.0, "")
+    ]
+    assert sorted(map(tuple, found["stock"])) == [
+        ("L1", 100001, -1, 20240102, "03:04:05", "利丰店 "), ("L2", None, None, None, "", "")
+    ]
+    (row,) = found["retailers"]
+    assert (row.wholesale_price, row.needed, row.approved, row.ordered, row.amount) == (44.1, 7.0, None, 6.5, None)
+    assert (row.org_name, row.customer_name, row.period, row.minute) == ("郊县", " ", "202401", "0930")

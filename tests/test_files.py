@@ -48,3 +48,14 @@ def test_generic_reader_schema_listing_and_text_lines(spark, small, scratch):
     write_text_lines(df, ["id", "score"], out)
     lines = read_by_options(spark, "text", out).collect()
     assert len(lines) == df.count() and all("," in r.value for r in lines)
+
+
+def test_empty_fields_of_foreign_files_are_empty_text(spark, scratch):
+    from tradelens.sources.csv_files import read_delimited
+
+    # Made-up rows as another program would write them: bare and quoted empty fields, and numbers that don't parse.
+    with open(os.path.join(scratch, "foreign.csv"), "w") as file:
+        file.write('id,name,email,day\n1,,"",2024-02-03\n,\\N," x ",\nx2,"a,""b""",\\N,\\N\n')
+    schema = spark.createDataFrame([], "id int, name string, email string, day date").schema
+    got = [(r.id, r.name, r.email, str(r.day)) for r in read_delimited(spark, scratch, schema).collect()]
+    assert got == [(1, "", "", "2024-02-03"), (None, None, " x ", "None"), (None, 'a,"b"', None, "None")]

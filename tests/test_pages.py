@@ -181,3 +181,54 @@ def test_feature_sets_and_smoothing_match_brute_force(spark, small):
         assert abs(got[name].roc_area - want["roc_area"]) < 1e-9, name
     for r in q.page_bayes_smoothing_sweep(spark, small).collect():
         assert abs(r.roc_area - _scores(y, _bayes_predict(cat, y, r.smoothing))["roc_area"]) < 1e-9
+
+
+def test_holdout_rates_match_brute_force(spark, small):
+    from tradelens.operators.tables import split_by_hash
+
+    x, y = _scaled_category(small)
+    pages = q.page_rows(spark, small)
+    parts = split_by_hash(pages, ["page_id"], [0.6, 0.4], ["train", "test"], q.HOLDOUT_SEED)
+    split = {r.page_id: r.split for r in parts.select("page_id", "split").collect()}
+    _, ids = duckdb_rows(small, "SELECT page_id FROM page_features")
+    train = np.array([split[i] == "train" for (i,) in ids])
+    rows = q.page_holdout_validation(spark, small).collect()
+    assert [r.l2 for r in rows] == list(q.HOLDOUT_L2_VALUES)
+    for r in rows:
+        w = _numpy_gd(x[train], y[train], "logistic", 10, l2=r.l2)
+        assert (r.train_rows, r.test_rows) == (train.sum(), (~train).sum())
+        assert abs(r.train_roc - _roc_of_weights(x[train], y[train], w)) < 1e-12
+        assert abs(r.test_roc - _roc_of_weights(x[~train], y[~train], w)) < 1e-12
+
+
+def test_tree_depth_sweep_equals_a_walk_down_the_nodes(spark, small):
+    x, y = _page_arrays(small)
+    nodes = {n.node_id: n for n in q.page_tree_model_nodes(spark, small).collect()}
+    root = min(nodes)
+
+    def predicted(row, depth):
+        node = nodes[root]
+        while depth and not node.is_leaf:
+            node = nodes[node.left_child if row[node.feature - 1] <= node.threshold else node.right_child]
+            depth -= 1
+        return node.prediction
+
+    rows = {(r.impurity, r.depth): r.roc_area for r in q.page_tree_depth_sweep(spark, small).collect()}
+    # A tree grown less deep is the top of a deeper one.
+    for depth in (1, 2, 3, 4, 5):
+        pred = np.array([predicted(row, depth) for row in x])
+        assert abs(rows["entropy", depth] - _scores(y, pred)["roc_area"]) < 1e-12
+
+
+def test_curve_areas_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    s, y = rng.integers(0, 40, 500) / 7, rng.integers(0, 2, 500)
+    df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(s, y)], "s double, y int").repartition(7)
+    roc, pr = metrics.exact_curve_areas(df, "s", "y")
+    pos, neg = s[y == 1], s[y == 0]
+    wins = (pos[:, None] > neg).sum() + 0.5 * (pos[:, None] == neg).sum()
+    assert abs(roc - wins / (len(pos) * len(neg))) < 1e-12
+    points = [(0.0, 1.0)] + [((pos >= t).mean(), y[s >= t].mean()) for t in sorted(set(s), reverse=True)]
+    assert abs(pr - sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(points, points[1:]))) < 1e-12
+    assert metrics.exact_curve_areas(df.where("y = 1"), "s", "y") == (None, None)
+    assert metrics.exact_curve_areas(df.limit(0), "s", "y") == (None, None)

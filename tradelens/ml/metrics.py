@@ -2,9 +2,7 @@
 
 Counting metrics for many models or thresholds are computed in one
 aggregate over the scored rows.  Exact areas under the curves of a continuous
-score use ``pyspark.ml``'s binary evaluator, which sorts the distinct scores
-with a range-partitioned distributed sort instead of a single-partition
-window.
+score come from one distributed sort of the distinct scores.
 """
 
 from __future__ import annotations
@@ -12,10 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradelens.session import checkpointed
+
 
 def confusion_counts(df: DataFrame, label: str, predictions: Mapping[str, Column]) -> dict[str, tuple[int, int, int, int]]:
     """(tp, fp, fn, tn) of each 0/1 prediction column against a 0/1 label, in one pass."""
@@ -72,26 +71,37 @@ def binary_report(df: DataFrame, label: str, predictions: Mapping[str, Column])
 def exact_curve_areas(df: DataFrame, score: str, label: str) -> tuple[float | None, float | None]:
     """Exact ROC area (ties count half) and PR area with the curve starting at (0, 1).
 
-    Spark's PR curve starts at (0, p1), p1 the precision at the highest
-    score; the triangle ``r1 (1 - p1) / 2`` up to (0, 1) is added, r1 being
-    the recall at the highest score.
+    Rows are counted by score, and the distinct scores are sorted once, into
+    ranges.  The counts above each range, two numbers for each partition, let all
+    ranges add up their part of both areas side by side.  Both areas are null when
+    either class is absent.
     """
-    scored = df.select(F.col(score).cast("double").alias("s"), F.col(label).cast("double").alias("y"))
-    counts = scored.agg(F.count_if(F.col("y") == 1).alias("p"), F.count_if(F.col("y") != 1).alias("n")).first()
-    if counts.p == 0 or counts.n == 0:
+    positive = F.col(label) == 1
+    by_score = df.groupBy(F.col(score).cast("double").alias("s")).agg(
+        F.count_if(positive).alias("p"), F.count_if(~positive).alias("n")
+    )
+    ranges = checkpointed(by_score.repartitionByRange(F.desc("s")).withColumn("range", F.spark_partition_id()), "scores")
+    totals = ranges.groupBy("range").agg(F.sum("p").alias("p"), F.sum("n").alias("n")).orderBy("range").collect()
+    all_p, all_n = sum(r.p for r in totals), sum(r.n for r in totals)
+    if not all_p or not all_n:
         return None, None
-    ev = BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="y", numBins=0)
-    roc = ev.setMetricName("areaUnderROC").evaluate(scored)
-    pr = ev.setMetricName("areaUnderPR").evaluate(scored)
-    top = (
-        scored.groupBy("s")
-        .agg(F.count_if(F.col("y") == 1).alias("tp"), F.count(F.lit(1)).alias("k"))
-        .orderBy(F.col("s").desc())
-        .limit(1)
-        .first()
+    starts, p, n = [], 0, 0
+    for r in totals:
+        starts.append((r.range, p, n))
+        p, n = p + r.p, n + r.n
+    above = df.sparkSession.createDataFrame(starts, "range int, p_above bigint, n_above bigint")
+    order = Window.partitionBy("range").orderBy(F.desc("s")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row for each shuffle partition.
+    points = ranges.join(F.broadcast(above), "range").select(
+        "p", "n", (F.col("p_above") + F.sum("p").over(order)).alias("tp"), (F.col("n_above") + F.sum("n").over(order)).alias("fp")
     )
-    r1, p1 = top.tp / counts.p, top.tp / top.k
-    return roc, pr + r1 * (1.0 - p1) / 2.0
+    tp, fp, p, n = (F.col(c) for c in ("tp", "fp", "p", "n"))
+    precision = F.try_divide(tp, tp + fp)
+    precision_above = F.coalesce(F.try_divide(tp - p, tp - p + fp - n), F.lit(1.0))
+    areas = points.agg(
+        F.sum(n * (tp - p / 2)).alias("roc"), F.sum(p * (precision + precision_above) / 2).alias("pr")
+    ).first()
+    return areas.roc / (all_p * all_n), areas.pr / all_p
 
 
 DEFAULT_THRESHOLDS = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.999)

@@ -20,7 +20,7 @@ from tradelens.ml import features, metrics
 from tradelens.operators import orders as ops
 from tradelens.operators.tables import split_by_hash
 from tradelens.plans.orders import DEMAND_TRAINING_SET_SQL
-from tradelens.session import job_dir, read_table
+from tradelens.session import checkpointed, job_dir, read_table
 from tradelens.sources import libsvm
 
 DEMAND_FEATURES = ("cancel_rate", "mean_price")
@@ -130,8 +130,10 @@ def cancellation_model(spark: SparkSession, root: str) -> DataFrame:
     parts = split_by_hash(rows, ["serial_no"], [0.8, 0.2], ["train", "test"], SPLIT_SEED).select(
         "split",
         F.col("cancelled").cast("double").alias("label"),
-        array_to_vector(F.array(F.col("price").cast("double"), F.col("quantity").cast("double"))).alias("raw"),
+        F.array(F.col("price").cast("double"), F.col("quantity").cast("double")).alias("x"),
     )
+    # The scaler, the classifier and the evaluation each read the joined lines.
+    parts = checkpointed(parts, "cancelled-lines").select("split", "label", array_to_vector("x").alias("raw"))
     train = parts.where(F.col("split") == "train")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(train)
     model = LogisticRegression(maxIter=100, regParam=0.0).fit(scaler.transform(train))

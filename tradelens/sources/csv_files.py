@@ -74,6 +74,17 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", overwrite: bool =
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """Read files written by ``write_delimited`` under an explicit schema."""
-    written = spark.read.schema(schema).options(**_options(sep)).option("emptyValue", "").csv(path)
-    return _with_texts(written, _unescaped)
+    """Read files written by ``write_delimited``, or by others in that form, under an explicit schema.
+
+    An empty text field is empty text, quoted or not; only the marker is null.  An
+    empty or unreadable field of any other type is null.
+    """
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    options = {**_options(sep), "nullValue": ""}  # bare empty fields always read as null, so the marker is looked for below
+    raw = spark.read.schema(texts).options(**options).csv(path).fillna("")
+
+    def typed(field: T.StructField) -> Column:
+        text = F.nullif(raw[f"`{field.name}`"], F.lit(NULL_MARKER))
+        return _unescaped(text) if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)
+
+    return raw.select(*[typed(field).alias(field.name) for field in schema.fields])

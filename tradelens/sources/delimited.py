@@ -14,21 +14,28 @@ header token and the width rule.  Ingest is one narrow pass over the lines:
 Every line ends with a ``status``: ``kept``, ``header``, ``width`` (wrong field
 count) or ``uncastable`` (a number that does not parse, where the layout
 rejects those).  ``ingest_export`` writes all lines once, partitioned by
-status, so the typed table, the rejects with their reason and the line
-counts all come from one scan of the text.
+status, so the typed table and the rejects with their reason come from one
+scan of the text.  The lines of each status are counted during that write; the
+counts are logged and saved beside the table.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.functions.columns import field_count, split_fields, strip_quotes
 
 KEPT = "kept"
+REJECTED = ("header", "width", "uncastable")
+#: Folder of the line counts; readers of the table skip names that start with an underscore.
+COUNTS = "_line_counts"
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -37,7 +44,8 @@ class Field:
 
     ``empty`` is the value of an empty field (None keeps null).  ``on_bad``
     says what happens to text that does not parse as the type: ``reject``
-    the line, or read it as ``null``.
+    the line, or read it as ``null``.  ``keep_quotes`` keeps double quotes inside
+    a text, for exports that don't wrap their texts in quotes.
     """
 
     name: str
@@ -45,6 +53,7 @@ class Field:
     dtype: str = "string"
     empty: object = None
     on_bad: str = "reject"
+    keep_quotes: bool = False
 
 
 @dataclass(frozen=True)
@@ -88,7 +97,7 @@ def classify(lines: DataFrame, layout: Layout) -> DataFrame:
     values, bad = [], []
     for f in layout.fields:
         raw = F.get(parts, f.position)
-        if layout.remove_quotes:
+        if layout.remove_quotes and not f.keep_quotes:
             raw = strip_quotes(raw)
         v, b = _typed(raw, f)
         values.append(v.alias(f.name))
@@ -139,15 +148,22 @@ class IngestResult:
         return self._all(spark).where(F.col("status") != KEPT).select("line", "fields", F.col("status").alias("reason"))
 
     def counts(self, spark: SparkSession) -> DataFrame:
-        """Line counts by status, plus ``raw`` (all lines)."""
-        by_status = self._all(spark).groupBy("status").agg(F.count(F.lit(1)).alias("lines"))
-        total = by_status.agg(F.sum("lines").cast("bigint").alias("lines")).select(F.lit("raw").alias("status"), "lines")
-        return by_status.unionByName(total)
+        """Line counts by status, plus ``raw`` (all lines), as saved by the ingest; statuses without lines are left out."""
+        return spark.read.schema("status string, lines bigint").parquet(f"{self.path}/{COUNTS}")
 
 
 def ingest_export(spark: SparkSession, source: str | list[str], layout: Layout, out_path: str) -> IngestResult:
-    """Read an export, classify every line and write them once, partitioned by status, to ``out_path``."""
-    classify(read_lines(spark, source), layout).write.partitionBy("status").parquet(out_path)
+    """Read an export, classify every line and write them once, partitioned by status, to ``out_path``.
+
+    The same pass counts the lines: raw, kept, and dropped by reason.
+    """
+    seen = Observation()
+    by_status = [F.count_if(F.col("status") == status).alias(status) for status in (KEPT, *REJECTED)]
+    lines = classify(read_lines(spark, source), layout).observe(seen, F.count(F.lit(1)).alias("raw"), *by_status)
+    lines.write.partitionBy("status").parquet(out_path)
+    counts = [(status, n) for status, n in seen.get.items() if n or status == "raw"]
+    log.info("%s: %s", out_path, ", ".join(f"{n} lines {status}" for status, n in counts))
+    spark.createDataFrame(counts, "status string, lines bigint").coalesce(1).write.parquet(f"{out_path}/{COUNTS}")
     return IngestResult(out_path, layout)
 
 

@@ -40,13 +40,13 @@ CANCEL_EXPORT = Layout(
     exact_width=32,
 )
 
-# Vendor item export: header token VENDORID; lines need more than 3 fields.
+# Vendor item export: header token VENDORID; lines need more than 3 fields; texts stand bare, so their quotes are their own.
 VENDOR_EXPORT = Layout(
     fields=(
         Field("vendor_item_id", 0, "bigint"),
         Field("item_id", 1, "bigint"),
-        Field("vendor_id", 2, "string", ""),
-        Field("created_at", 14, "string", ""),
+        Field("vendor_id", 2, "string", "", keep_quotes=True),
+        Field("created_at", 14, "string", "", keep_quotes=True),
     ),
     header_token="VENDORID",
     more_than=3,
@@ -97,14 +97,18 @@ STOCK_EXPORT = Layout(
     header_token="COM_NAME",
 )
 
-# Retailer order export: 21 text columns in this order, UTF-8, header token 卷烟编码.
+# Retailer order export: 21 columns in this order, UTF-8, header token 卷烟编码; bad numbers read as null.
 RETAILER_COLUMNS = (
     "period", "org_code", "org_name", "product_code", "product_name", "wholesale_price", "customer_code",
     "customer_name", "address", "business_type", "retailer_status", "pay_kind", "footfall", "market_type",
     "needed", "approved", "ordered", "price_type", "tar_content", "amount", "minute",
 )
+RETAILER_NUMBERS = ("wholesale_price", "needed", "approved", "ordered", "amount")
 RETAILER_EXPORT = Layout(
-    fields=tuple(Field(name, i, "string") for i, name in enumerate(RETAILER_COLUMNS)),
+    fields=tuple(
+        Field(name, i, "double" if name in RETAILER_NUMBERS else "string", None, "null")
+        for i, name in enumerate(RETAILER_COLUMNS)
+    ),
     header_token="卷烟编码",
 )
 

@@ -1,4 +1,4 @@
-"""Sparse labelled vectors in text form (``label index:value ...``, indexes from 1)."""
+"""Labelled vectors in text form (``label index:value ...``, indexes from 1)."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 
 def write_libsvm(df: DataFrame, label: str, array_col: str, path: str, overwrite: bool = False) -> None:
-    """Write rows as sparse labelled text files under ``path`` (a new folder unless ``overwrite``).
+    """Write rows as labelled text files under ``path`` (a new folder unless ``overwrite``).
 
-    Zero values are left out of each line.
+    Every value is written, zeros too; readers of the format take a missing index for zero.
     """
     out = df.select(
         F.col(label).cast("double").alias("label"),
