@@ -1,10 +1,13 @@
+import math
 import random
 import re
 from collections import Counter
 
 import pytest
 
-from tradelens.llm.quality import document_quality, judged_quality, language_references
+from pyspark.sql import functions as F
+
+from tradelens.llm.quality import document_quality, judged_quality, language_references, nearest_words, shares_distance
 
 SCHEMA = "doc_id long, text string, lang string, n_words string"
 
@@ -73,3 +76,26 @@ def test_without_languages_only_the_counts_decide(spark, rows):
 def test_no_python_in_the_plan(spark, tiny):
     plan = document_quality(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Pandas" not in plan and "Arrow" not in plan
+
+
+def test_distances_equal_plain_python(spark):
+    from tradelens.llm.quality import LanguageReference
+
+    def distance(p, q):
+        part = lambda x, other: x * math.log2(2 * x / (x + other)) if x else 0.0
+        return math.sqrt(sum(part(a, b) + part(b, a) for a, b in zip(p, q)) / 2)
+
+    one = spark.range(1)
+    p, q = [0.5, 0.25, 0.25, 0.0], [0.1, 0.2, 0.0, 0.7]
+    assert abs(one.select(shares_distance(F.lit(p), q)).first()[0] - distance(p, q)) < 1e-12
+    assert one.select(shares_distance(F.lit(q), q)).first()[0] < 1e-7
+    references = [LanguageReference([], {"the": 0.2, "of": 0.1}), LanguageReference([], {"der": 0.3, "of": 0.05})]
+    words = ["the", "of", "the", "x", "y", "der", "z", "z", "the", "w"]
+    share = lambda word: words.count(word) / len(words)
+    wanted = []
+    for r in references:
+        bins = [(share(word), r.words.get(word, 0.0)) for word in ("the", "of", "der")]
+        bins.append(tuple(1 - sum(column) for column in zip(*bins)))
+        wanted.append(distance(*zip(*bins)))
+    found = one.select(nearest_words(F.lit(words), references)["distance"]).first()[0]
+    assert abs(found - min(wanted)) < 1e-12

@@ -1,5 +1,6 @@
 import itertools
 import math
+import tracemalloc
 
 import pytest
 
@@ -37,3 +38,13 @@ def test_best_score_equals_all_ways_to_cut(vocabulary):
         text = "".join(letters)
         found = vocabulary.best_pieces(text)
         assert math.isclose(sum(scores.get(i, last_resort) for i in found), total(text))
+
+
+def test_long_text_without_spaces_needs_little_memory(vocabulary):
+    vocabulary.automaton
+    text = "abacab" * 100_000
+    tracemalloc.start()
+    found = vocabulary.best_pieces(text)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(found) and most < 40 * len(text)

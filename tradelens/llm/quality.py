@@ -122,28 +122,33 @@ def language_references(docs: DataFrame, common_words: int = 30) -> list[Languag
 
 
 def _term(p: Column, q: Column) -> Column:
-    """What one outcome adds to the Jensen-Shannon distance of two distributions, in bits."""
+    """What one outcome adds to the Jensen-Shannon divergence of two distributions, in bits."""
     part = lambda x: F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0)
     return (part(p) + part(q)) / 2
 
 
-def divergence(shares: Column, reference: list[float]) -> Column:
+def _root(divergence: Column) -> Column:
+    """The distance is the divergence's square root; rounding may leave that just below 0."""
+    return F.sqrt(F.greatest(divergence, F.lit(0.0)))
+
+
+def shares_distance(shares: Column, reference: list[float]) -> Column:
     """Jensen-Shannon distance, from 0 to 1, between an array of shares and a reference."""
     terms = F.zip_with(shares, F.lit(reference), _term)
-    return F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
+    return _root(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b))
 
 
 def nearest_kinds(text: Column, references: list[LanguageReference]) -> Column:
     """Distance of a text's character kinds to the nearest language."""
     shares = F.transform(kind_counts(text), lambda n: n / F.greatest(F.length(text), F.lit(1)))
-    return bound(shares, lambda p: F.array_min(F.array(*[divergence(p, r.kinds) for r in references])))
+    return bound(shares, lambda p: F.array_min(F.array(*[shares_distance(p, r.kinds) for r in references])))
 
 
 def nearest_words(words: Column, references: list[LanguageReference]) -> Column:
     """How a text's common words differ from the nearest language's: ``distance`` and ``missing``.
 
     ``distance`` takes all other words together.  A word that the text lacks
-    adds half its share in the language, so only those that the text has are
+    adds half its share in the language to the divergence, so only those that the text has are
     looked at one by one.  As common words make up a small part of any text,
     only overused ones bring the distance near 1.
 
@@ -174,7 +179,7 @@ def nearest_words(words: Column, references: list[LanguageReference]) -> Column:
         known = sum(reference.words.values())
         rest = _term(1 - F.aggregate(found, F.lit(0.0), lambda total, x: total + x["share"]), F.lit(1 - known))
         excess = lambda x: bound(F.get(row, x["word"]), lambda q: _term(x["share"], q) - q / 2)
-        return F.aggregate(found, rest + known / 2, lambda total, x: total + excess(x))
+        return _root(F.aggregate(found, rest + known / 2, lambda total, x: total + excess(x)))
 
     def missing(found: Column, reference: LanguageReference) -> Column:
         known = sum(reference.words.values())
@@ -197,8 +202,8 @@ def judged_quality(
     *,
     min_words: int = 50,
     max_repeated: float = 0.5,
-    max_kinds: float = 0.06,
-    max_words: float = 0.25,
+    max_kinds: float = 0.245,
+    max_words: float = 0.5,
     max_missing: float = 0.65,
     references: list[LanguageReference] | None = None,
 ) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,8 +23,12 @@ from tradelens.session import read_table
 
 #: Added to the lowest piece score for a character that only byte pieces can write.
 BYTES_PENALTY = -10.0
+#: Length, score and id of nothing: it improves no score.
+NO_PIECE = (0, -math.inf, -1)
 #: Encoded words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+#: Ids that are decoded at once.
+DECODED_IDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -70,36 +76,39 @@ class Vocabulary:
         crossed = any(" " in piece.lstrip(" ") or ("\n" in piece and piece != "\n") for piece in self.pieces)
         return re.compile(r"(?s).+" if crossed else r"\n| *[^ \n]+| +")
 
-    def best_pieces(self, text: str) -> list[int]:
+    def best_pieces(self, text: str) -> array:
         """Ids of the pieces that write ``text`` with the highest total score.
 
         The automaton runs over the text once.  At each position its output
         links list the pieces that end there, and each may improve the best
-        score of that position.  A character that no piece writes is written as
-        its bytes.
+        score of that position as it arrives.  A character that no piece writes is
+        written as its bytes.  Of equally good ways to write a position's text, the
+        first one found stays.  Only three numbers are kept for each character, so
+        long texts without spaces fit too.
         """
-        ending: list[list] = [[] for _ in text]
-        for last, piece in self.automaton.iter(text):
-            ending[last].append(piece)
         last_resort = self._last_resort
-        best, came = [0.0], [None]
-        for end, pieces in enumerate(ending, 1):
-            top, link = best[end - 1] + last_resort, (1, 0.0, -1)
-            for piece in pieces:
-                score = best[end - piece[0]] + piece[1]
-                if score > top:
-                    top, link = score, piece
-            best.append(top)
-            came.append(link)
-        found, at = [], len(text)
+        best, lengths, pieces = array("d", [0.0]), array("i", [0]), array("i", [-1])
+        reached, top = 0, 0.0
+        for last, (length, score, piece) in itertools.chain(self.automaton.iter(text), [(len(text) - 1, NO_PIECE)]):
+            while reached <= last:
+                top += last_resort
+                best.append(top)
+                lengths.append(1)
+                pieces.append(-1)
+                reached += 1
+            total = best[reached - length] + score
+            if total > top:
+                best[reached] = top = total
+                lengths[reached], pieces[reached] = length, piece
+        found, at = array("i"), len(text)
         while at:
-            length, _, i = came[at]
-            if i < 0:
+            if pieces[at] < 0:
                 found.extend(self.octets[octet] for octet in reversed(text[at - 1].encode("utf-8", "replace")))
             else:
-                found.append(i)
-            at -= length
-        return found[::-1]
+                found.append(pieces[at])
+            at -= lengths[at]
+        found.reverse()
+        return found
 
     @cached_property
     def _last_resort(self) -> float:
@@ -114,7 +123,7 @@ class WordMemory(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, word: str) -> bytes:
-        packed = np.array(self.vocabulary.best_pieces(word), dtype=np.int32).tobytes()
+        packed = self.vocabulary.best_pieces(word).tobytes()
         if len(word) <= 64:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
@@ -129,9 +138,10 @@ def encode(text: str | None, memory: WordMemory) -> bytes | None:
     return b"".join(map(memory.__getitem__, memory.vocabulary.words.findall(" " + text)))
 
 
-def decode(ids: list[int], written: list[bytes]) -> str:
+def decode(ids: pa.Array, written: list[bytes]) -> str:
     """The text that was encoded as ``ids``."""
-    return b"".join(map(written.__getitem__, ids))[1:].decode("utf-8", "replace")
+    parts = (ids.slice(start, DECODED_IDS).to_pylist() for start in range(0, len(ids), DECODED_IDS))
+    return b"".join(b"".join(map(written.__getitem__, part)) for part in parts)[1:].decode("utf-8", "replace")
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -145,8 +155,9 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` with ``piece_ids``, the ids of the pieces of ``text``, in place of any column of that name.
 
     Every text comes back unchanged from ``decoded``.  A null text has null ids,
-    an empty one an empty list.  All rows and other columns are kept.  The model
-    file is read once, where the job is started.
+    an empty one an empty list.  All rows, repeated ones too, and other columns are
+    kept; an empty table gives an empty result.  The model file is read once, where
+    the job is started.
     """
     vocabulary = Vocabulary.load(model_file)
     others = docs.drop("piece_ids")
@@ -173,7 +184,7 @@ def decoded(ids: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            texts = [None if x is None else decode(x, written) for x in batch["piece_ids"].to_pylist()]
+            texts = [decode(row.values, written) if row.is_valid else None for row in batch["piece_ids"]]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"]
             )
