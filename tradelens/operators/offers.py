@@ -155,3 +155,40 @@ def vendor_scorecard(offers: DataFrame, lines: DataFrame, cancels: DataFrame, de
     )
     percent = percent_text("cancelled_lines", "lines").alias("cancelled_percent")
     return scores.select("vendor_id", "offers", "lines", "units", "cancelled_lines", percent, "mean_time_used")
+
+
+def price_leaders(offers: DataFrame, prices: DataFrame, fan_in: int = 8) -> DataFrame:
+    """Which offer of an item had the lowest price at any time, as periods without gaps.
+
+    ``offers`` has one row per vendor item.  Returns ``item_id, valid_from, valid_to,
+    vendor_item_id, vendor_id, price``; ``valid_to`` is exclusive and null in the last
+    period.  An offer competes from its first priced change; of changes at one time
+    the highest price counts, and ties between offers go to the lowest vendor item.
+
+    It is a knockout: ``fan_in`` offers of an item are merged to the history of their
+    leader, these histories again, until one is left.  Every step reads each change
+    once, in order of time, and drops those that don't change the leader, so neither
+    many offers nor frequent changes multiply rows.
+    """
+    priced = prices.where("price is not null and changed_at is not null").groupBy("vendor_item_id", "changed_at")
+    numbered = ranked_in_groups(offers.select("item_id", "vendor_item_id", "vendor_id"), "item_id", [F.col("vendor_item_id").asc()], "seat")
+    most = numbered.agg(F.max("seat")).first()[0] or 1
+    leader = F.struct("price", "vendor_item_id", "vendor_id").alias("leader")
+    history = priced.agg(F.max("price").alias("price")).join(numbered, "vendor_item_id")
+    history = history.select("item_id", (F.col("seat") - 1).alias("seat"), F.col("changed_at").alias("valid_from"), leader)
+    while True:
+        table = F.floor(F.col("seat") / fan_in).alias("table")
+        seated = history.select("item_id", table, (F.col("seat") % fan_in).alias("seat"), "valid_from", "leader")
+        in_time = Window.partitionBy("item_id", "table").orderBy("valid_from")
+        # Changes at one time are seen together.
+        known = in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        seats = [F.last(F.when(F.col("seat") == i, F.col("leader")), ignorenulls=True).over(known) for i in range(fan_in)]
+        led = seated.select("item_id", "table", "valid_from", F.least(*seats).alias("leader"))
+        changed = ~F.col("leader").eqNullSafe(F.col("before"))
+        led = led.withColumn("before", F.lag("leader").over(in_time)).where(changed)
+        history = led.select("item_id", F.col("table").alias("seat"), "valid_from", "leader")
+        most = -(-most // fan_in)
+        if most == 1:
+            break
+    until = F.lead("valid_from").over(Window.partitionBy("item_id").orderBy("valid_from")).alias("valid_to")
+    return history.select("item_id", "valid_from", until, "leader.vendor_item_id", "leader.vendor_id", "leader.price")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.columns import day_key, zero_if_null
+from tradelens.functions.columns import calendar_day, day_key, zero_if_null
 
 
 def dated_sales(sales: DataFrame) -> DataFrame:
@@ -93,3 +93,36 @@ def stock_versus_sales(stock: DataFrame, sales: DataFrame) -> DataFrame:
         zero_if_null(F.sum("stock_units")).cast("bigint").alias("stock_units"), zero_if_null(F.sum("sold_units"), 0.0).alias("sold_units")
     )
     return items.join(days, "shop").select("shop", "item_code", "days", "stock_units", "sold_units")
+
+
+def reorder_list(stock: DataFrame, sales: DataFrame, days: int = 28) -> DataFrame:
+    """What is left of each shop's items since their last stock count, and for how many days.
+
+    Returns ``shop, item_code, counted_at, counted, sold_since, stock_left, daily_units,
+    days_left``.  The latest count of 0 or more holds, at equal times the lowest.
+    Units sold later are taken off it.  ``daily_units`` is the mean over the last
+    ``days`` calendar days of the sales table; ``days_left`` is null for items that
+    didn't sell then.  Shops are compared without spaces at either end, copies of a
+    sale count once, and sales without a readable time are left out.
+
+    Counts are reduced to one row per shop and item before the sales meet them, so
+    the join never multiplies sales.
+    """
+    counts = stock.where("quantity >= 0").groupBy(F.trim("shop").alias("shop"), F.col("item_code").cast("string").alias("item_code")).agg(
+        F.max(F.struct(F.concat(F.col("day").cast("string"), F.replace("time", F.lit(":"), F.lit(""))).alias("at"), (-F.col("quantity")).alias("n"))).alias("last")
+    )
+    text = F.substring(F.trim("sold_at"), 1, 14)
+    readable = F.when(text.rlike("^[0-9]{14}$"), F.try_to_timestamp(text, F.lit("yyyyMMddHHmmss"))).isNotNull()
+    timed = sales.where(readable).select("sale_id", F.trim("shop").alias("shop"), "item_code", "quantity", text.alias("sold_at"))
+    last_day = timed.agg(F.max(F.substring("sold_at", 1, 8))).first()[0]
+    recent = F.date_diff(calendar_day(F.lit(last_day)), calendar_day(F.substring("sold_at", 1, 8))) < days
+    sold = counts.join(timed.dropDuplicates(["sale_id"]), ["shop", "item_code"], "left").groupBy("shop", "item_code").agg(
+        F.first("last").alias("last"),
+        zero_if_null(F.sum(F.when(F.col("sold_at") > F.col("last.at"), F.col("quantity"))), 0.0).alias("sold_since"),
+        (zero_if_null(F.sum(F.when(recent, F.col("quantity"))), 0.0) / days).alias("daily_units"),
+    )
+    left = sold.select(
+        "shop", "item_code", F.col("last.at").alias("counted_at"), (-F.col("last.n")).cast("bigint").alias("counted"), "sold_since", "daily_units"
+    ).withColumn("stock_left", F.col("counted") - F.col("sold_since"))
+    lasting = F.when(F.col("daily_units") > 0, F.col("stock_left") / F.col("daily_units")).alias("days_left")
+    return left.select("shop", "item_code", "counted_at", "counted", "sold_since", "stock_left", "daily_units", lasting)

@@ -1,4 +1,4 @@
-"""Vendor jobs: prices in force, offer ranks and scorecards, each a function of (spark, root)."""
+"""Vendor jobs: prices in force, price leaders, offer ranks and scorecards, each a function of (spark, root)."""
 
 from __future__ import annotations
 
@@ -81,3 +81,30 @@ def vendor_scorecard(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "order_cancels"),
         read_table(spark, root, "deliveries"),
     )
+
+
+ITEM_PRICE_LEADERS_SQL = f"""
+WITH offers AS ({CURRENT_VENDOR_OFFERS_SQL}), changes AS (
+  SELECT vendor_item_id, changed_at, MAX(price) AS price FROM price_history WHERE price IS NOT NULL GROUP BY 1, 2
+), moments AS (
+  SELECT DISTINCT item_id, changed_at AS moment FROM offers JOIN changes USING (vendor_item_id)
+), asked AS (
+  SELECT m.item_id, m.moment, o.vendor_item_id, o.vendor_id FROM moments m JOIN offers o USING (item_id)
+), leaders AS (
+  SELECT a.item_id, a.moment, a.vendor_item_id, a.vendor_id, c.price
+  FROM asked a ASOF JOIN changes c ON a.vendor_item_id = c.vendor_item_id AND a.moment >= c.changed_at
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY a.item_id, a.moment ORDER BY c.price, a.vendor_item_id) = 1
+), starts AS (
+  SELECT * FROM leaders
+  QUALIFY (vendor_item_id, price) IS DISTINCT FROM LAG((vendor_item_id, price)) OVER (PARTITION BY item_id ORDER BY moment)
+)
+SELECT item_id, moment AS valid_from, LEAD(moment) OVER (PARTITION BY item_id ORDER BY moment) AS valid_to, vendor_item_id, vendor_id, price
+FROM starts
+"""
+
+
+def item_price_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """The offer with the lowest price of every item at any time, as a history of periods."""
+    return offers.price_leaders(
+        offers.current_offers(None, read_table(spark, root, "vendor_offers")), read_table(spark, root, "price_history")
+    )
