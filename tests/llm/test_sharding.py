@@ -16,8 +16,9 @@ def rows():
     return rows + [(3000, None, None), (3001, "", "x"), (3001, "", "x"), (None, "no id", "x"), (3002, "z" * 9000, "x")]
 
 
-def test_shards_are_whole_and_near_equal(spark, rows):
-    found = assign_shards(spark.createDataFrame(rows, SCHEMA), shards=10, ranges=30).collect()
+@pytest.mark.parametrize("range_rows", [40, 500_000])
+def test_shards_are_whole_and_near_equal(spark, rows, range_rows):
+    found = assign_shards(spark.createDataFrame(rows, SCHEMA), shards=10, min_ranges=30, range_rows=range_rows).collect()
     sizes = lambda text: (len((text or "").encode()) + 16, zlib.crc32((text or "").encode()))
     assert sorted((r.doc_id or -1, r.size, r.text_crc32) for r in found) == sorted((i or -1, *sizes(text)) for i, text, _ in rows)
     slots, filled = defaultdict(list), defaultdict(int)

@@ -70,7 +70,7 @@ def balanced_ranges(rows: DataFrame, ranges: int, per_range: int = 50, seed: int
 
 
 def assign_shards(
-    docs: DataFrame, *, shards: int = 40, ranges: int = 200, whole_group: float = 0.05, seed: int = 42
+    docs: DataFrame, *, shards: int = 40, range_rows: int = 500_000, min_ranges: int = 200, whole_group: float = 0.05, seed: int = 42
 ) -> DataFrame:
     """Shard and slot of every document: ``doc_id, size, text_crc32, shard, slot``.
 
@@ -82,7 +82,9 @@ def assign_shards(
 
     The key is a hash of the text, then one of the id, so equal texts are
     neighbours and yet one large group of them spreads over many ranges.  Each
-    range is summed by itself; the totals of the ``ranges`` ranges link them.
+    range is summed by itself, and the totals of the ranges link them.  There is a
+    range for every ``range_rows`` rows, ``min_ranges`` at least, so a range stays
+    small while the corpus grows, and the driver sees about 50 keys for each.
     Texts never travel.  A null text has 0 bytes and checksum 0; rows with equal
     ids are separate rows; other columns are ignored; an empty table gives an
     empty result.
@@ -97,7 +99,7 @@ def assign_shards(
         ),
         "shard-sizes",
     )
-    placed, totals = balanced_ranges(rows, ranges, seed=seed)
+    placed, totals = balanced_ranges(rows, max(min_ranges, rows.count() // range_rows), seed=seed)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "part",
