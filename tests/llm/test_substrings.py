@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tradelens.llm.substrings import COVER, PERIOD, passage_digests, without_passages
+from tradelens.llm.substrings import COVER, PERIOD, hashes_everywhere, passage_digests, without_passages
 
 SCHEMA = "doc_id long, text string, text_id string"
 LENGTH = 200
@@ -47,6 +47,18 @@ def test_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER.tolist() for b in COVER.tolist()} == set(range(PERIOD))
 
 
+@pytest.mark.parametrize("length", [8, 68, 134, 200, 256])
+def test_hashes_are_equal_where_strings_are(length):
+    # Made-up bytes: few letters, and one passage at three offsets.
+    data = np.random.default_rng(2).integers(97, 99, 4000).astype(np.uint8)
+    data[1000:1500] = data[2003:2503] = data[:500]
+    found = hashes_everywhere(data, length, 2)
+    strings = [data[i : i + length].tobytes() for i in range(len(data) - length + 1)]
+    assert len(found) == len(strings) and len(set(zip(found.tolist(), strings))) == len(set(strings)) == len(set(found.tolist()))
+    assert not (found == hashes_everywhere(data, length, 3)).any()
+    assert len(hashes_everywhere(data[: length - 1], length, 2)) == 0
+
+
 def test_digests_equal_brute_force(spark, rows):
     found = passage_digests(spark.createDataFrame(rows, SCHEMA).repartition(3))
     assert sorted(tuple(r) for r in found.collect()) == sorted(row[:5] for row in expected(rows))

@@ -57,9 +57,29 @@ def string_hashes(data: np.ndarray, places: np.ndarray, length: int, seed: int)
     return found * np.uint64(0xD6E8FEB86659FD93)
 
 
+def hashes_everywhere(data: np.ndarray, length: int, seed: int) -> np.ndarray:
+    """64-bit hashes of the ``length``-byte strings at every place of ``data`` where one fits.
+
+    Hashes of short strings are joined into those of strings twice as long, so a
+    place takes a few steps instead of one for every eight bytes.
+    """
+    found = np.ndarray(max(0, len(data) - 7), dtype="<u8", buffer=data, strides=(1,)) ^ np.uint64(seed)
+    size = 8
+    while size < length:
+        step = min(size, length - size)
+        left = found[: max(0, len(found) - step)] * np.uint64(0x9E3779B97F4A7C15)
+        left ^= left >> np.uint64(32)
+        left += found[step:]
+        left *= np.uint64(0xD6E8FEB86659FD93)
+        left ^= left >> np.uint64(29)
+        found, size = left, size + step
+    return found * np.uint64(0x9E3779B97F4A7C15)
+
+
 def packed(bucket: np.ndarray, places: np.ndarray, keys: np.ndarray, width: int) -> Iterator[tuple[int, bytes, bytes]]:
     """For each bucket its places, as byte planes of their distances, and the first ``width`` bytes of its keys."""
-    order = np.argsort(bucket, kind="stable")
+    # Small numbers are sorted by their digits, several times as fast.
+    order = np.argsort(bucket.astype(np.uint16) if len(bucket) and bucket.max() < 1 << 16 else bucket, kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[order])) + 1
     for rows in np.split(order, cuts) if len(order) else ():
         steps = np.diff(places[rows], prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4)
@@ -193,9 +213,9 @@ def repeated_passages(docs: DataFrame, length: int = 200, bucket_bytes: int = 16
 
     def listed(part: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
         """The places that a block's spans hold."""
-        begins = np.concatenate([[0], bounds[:-1]])
-        starts = np.concatenate([np.asarray(s, dtype=np.int64) + b for s, b in zip(part["starts"].to_pylist(), begins)])
-        ends = np.concatenate([np.asarray(e, dtype=np.int64) + b for e, b in zip(part["ends"].to_pylist(), begins)])
+        begins = np.repeat(np.concatenate([[0], bounds[:-1]]), pc.list_value_length(part["starts"]).to_numpy())
+        starts = part["starts"].flatten().to_numpy() + begins
+        ends = part["ends"].flatten().to_numpy() + begins
         sizes = ends - starts
         return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
@@ -213,7 +233,8 @@ def repeated_passages(docs: DataFrame, length: int = 200, bucket_bytes: int = 16
 
     def suffixes(part: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> Keyed:
         places = listed(part, bounds)
-        return places, string_hashes(data, places, length, 2) >> np.uint64(8), string_hashes(data, places, length, 3)
+        buckets, keys = (hashes_everywhere(data, length, seed)[places] for seed in (2, 3))
+        return places, buckets >> np.uint64(8), keys
 
     alone = lambda places, size: (places, places + 1)
     before = lambda places, size: (np.maximum(places - (length - half), 0), np.minimum(places, size - length) + 1)
