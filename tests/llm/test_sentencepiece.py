@@ -2,9 +2,10 @@ import itertools
 import math
 import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from tradelens.llm.sentencepiece import BYTES_PENALTY, Vocabulary, decoded, default_model, encoded
+from tradelens.llm.sentencepiece import BYTES_PENALTY, Vocabulary, decode_lists, decoded, default_model, encoded
 
 SCHEMA = "doc_id long, text string, decoded string"
 TEXTS = ["Hello world", "", None, " ", "  two  spaces ", "a▁b\n\n\tc", "漢字 🎉 é", "x" * 3000, "same", "same", "end\n"]
@@ -48,3 +49,14 @@ def test_long_text_without_spaces_needs_little_memory(vocabulary):
     _, most = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert len(found) and most < 40 * len(text)
+
+
+def test_rows_are_decoded_together():
+    written = [b" a", b"b", b" ", "é".encode(), b"\xc3"]
+    octets = pa.array(written, pa.large_binary())
+    ids = pa.array([[9], [0, 1], None, [], [2, 3, 1], [2], [0]], pa.list_(pa.int32())).slice(1)
+    # No single piece is looked up in ``written``.
+    assert decode_lists(ids, [], octets).to_pylist() == ["ab", None, "", "éb", "", "a"]
+    # A made-up row that is cut inside a character.
+    cut = pa.array([[0, 4], None, [0]], pa.list_(pa.int32()))
+    assert decode_lists(cut, written, octets).to_pylist() == ["a\ufffd", None, "a"]

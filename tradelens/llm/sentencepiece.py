@@ -14,6 +14,7 @@ from functools import cached_property
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -144,6 +145,28 @@ def decode(ids: pa.Array, written: list[bytes]) -> str:
     return b"".join(b"".join(map(written.__getitem__, part)) for part in parts)[1:].decode("utf-8", "replace")
 
 
+def decode_lists(ids: pa.ListArray, written: list[bytes], octets: pa.LargeBinaryArray) -> pa.Array:
+    """The texts that were encoded as the rows of ``ids``; ``octets`` is ``written`` as an Arrow array.
+
+    All pieces of the rows are laid end to end at once, and the texts cut from that.
+    If that is no UTF-8, or some id is not in ``octets``, the rows are decoded one by one.
+    """
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    try:
+        pieces = octets.take(ids.flatten())
+        places = np.frombuffer(pieces.buffers()[1], dtype=np.int64, count=len(pieces) + 1)
+        cuts = places[np.concatenate([[0], np.cumsum(sizes)])]
+        # Each text's first byte is the space that encoding put in front.
+        filled = np.diff(cuts) > 0
+        line = np.delete(np.frombuffer(pieces.buffers()[2], dtype=np.uint8, count=cuts[-1]), cuts[:-1][filled])
+        cuts = cuts - np.concatenate([[0], np.cumsum(filled)])
+        whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(cuts), pa.py_buffer(line)])
+        texts = whole.cast(pa.large_string()).cast(pa.string())
+        return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.string()))
+    except (pa.ArrowInvalid, pa.ArrowIndexError):
+        return pa.array([decode(row.values, written) if row.is_valid else None for row in ids], pa.string())
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows a few at a time, as their Python values take many times the space."""
     for batch in batches:
@@ -183,11 +206,10 @@ def decoded(ids: DataFrame, model_file: str) -> DataFrame:
     schema = StructType([*others.schema.fields, StructField("decoded", StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        octets = pa.array(written, pa.large_binary())
         for batch in in_slices(batches):
-            texts = [decode(row.values, written) if row.is_valid else None for row in batch["piece_ids"]]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"]
-            )
+            texts = decode_lists(batch["piece_ids"], written, octets)
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
 
     return others.mapInArrow(run, schema)
 
