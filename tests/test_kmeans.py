@@ -55,3 +55,16 @@ def test_equal_rows_count_in_random_starts(spark):
     df = spark.createDataFrame([([0.0, 0.0],)] * 900 + [([float(i), 1.0],) for i in range(100)], "x array<double>")
     fits = kmeans.fit_runs(df, "x", 2, [kmeans.Run(1, seed, "random") for seed in range(200)], max_iter=0)
     assert 160 < sum(not fit.centres.any() for fit in fits) < 196
+
+
+def test_points_are_packed_and_ties_go_to_the_first_centre(spark):
+    # Made-up points; the first two centres are the same, and one point lies midway between the others.
+    df = spark.createDataFrame([([0.0, 0.0],)] * 3 + [([float(i), 0.0],) for i in range(1, 5)], "x array<double>")
+    packed = kmeans._packed_points(df, "x").collect()
+    assert len(packed) == 1 and len(packed[0].w) == 5 * 8
+    centres = [np.array([[0.0, 0.0], [0.0, 0.0], [4.0, 0.0]]), np.array([[1.0, 0.0]])]
+    batch = [kmeans.pd.DataFrame([row.asDict() for row in packed])]
+    (both,) = kmeans._lloyd_pass(centres, [True, True], 2)(batch)
+    assert both["g"][0] == [3.0, 0.0, 0.0, 0.0, 7.0, 0.0, 5.0, 0.0, 2.0, 6.0] + [10.0, 0.0, 7.0, 3.0 + 0.0 + 1.0 + 4.0 + 9.0]
+    (second,) = kmeans._lloyd_pass(centres, [False, True], 2)(batch)
+    assert second["g"][0] == [0.0] * 10 + both["g"][0][10:]

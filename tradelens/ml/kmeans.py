@@ -4,8 +4,11 @@ A restart sweep, a choice of the best of several seeds or a sweep over k is a
 set of independent k-means runs over the same rows.  Fitting them one model at
 a time reads the data once per iteration per run; here every pass serves all
 runs still moving: each partition assigns its rows to the nearest centre of
-every run with NumPy on Arrow batches and emits one vector of partial sums,
-counts and costs, and ``Summarizer`` adds those vectors in the JVM.  Centres,
+every run with NumPy and emits one vector of partial sums, counts and costs, and
+``Summarizer`` adds those vectors in the JVM.  The cached rows are packed, some
+thousand points to a row, so a pass reads matrices and no single values; the
+distances to the centres of all runs come from one matrix product, the sums of
+all clusters from another.  Centres,
 counts and costs are model-sized and live on the driver between passes.
 
 Starts are seeded and do not depend on partitioning: every row gets a 64-bit
@@ -32,11 +35,12 @@ keeps its centre.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,8 +76,36 @@ def _mix(keys: np.ndarray, seed: int, salt: int) -> np.ndarray:
     return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
 
-def _matrix(pdf: pd.DataFrame, dim: int) -> np.ndarray:
-    return np.stack(pdf["x"].to_numpy()).astype(float).reshape(len(pdf), dim)
+#: Points that a pass works on at once, so that their distances stay in the processor's cache.
+BLOCK_POINTS = 2048
+#: A partition has at least the first number of points, if the table has, and about the second at most.
+PARTITION_POINTS = (20_000, 200_000)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """mapInArrow function: each batch of points, weights and keys as one row of packed numbers."""
+    for batch in batches:
+        if len(batch):
+            columns = (batch["x"].flatten(), batch["w"], batch["rk"])
+            values = [pa.array([c.to_numpy(zero_copy_only=False).tobytes()], pa.binary()) for c in columns]
+            yield pa.RecordBatch.from_arrays(values, names=["x", "w", "rk"])
+
+
+def _packed_points(df: DataFrame, x: str) -> DataFrame:
+    """The distinct points of ``df`` with their weights and keys, packed and spread over the cluster."""
+    points = df.groupBy(F.col(x).alias("x")).agg(F.count(F.lit(1)).cast("double").alias("w"))
+    rows = checkpointed(points.select(F.col("x").cast("array<double>").alias("x"), "w", F.xxhash64("x").alias("rk")))
+    least, most = PARTITION_POINTS
+    n = rows.count()
+    parts = max(min(df.sparkSession.sparkContext.defaultParallelism, n // least), n // most, 1)
+    return rows.repartition(parts).mapInArrow(_pack, "x binary, w binary, rk binary")
+
+
+def _points(batches: Iterator[pd.DataFrame], dim: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Points, weights and keys of each packed row."""
+    for pdf in batches:
+        for x, w, keys in zip(pdf["x"], pdf["w"], pdf["rk"]):
+            yield np.frombuffer(x).reshape(-1, dim), np.frombuffer(w), np.frombuffer(keys, dtype=np.uint64)
 
 
 def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -86,13 +118,9 @@ def _candidates(runs: Sequence[Run], chosen: list[np.ndarray | None], rnd: int,
 
     def run(batches):
         best: dict[int, list[tuple[float, list[float]]]] = {}
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = _matrix(pdf, dim)
-            keys = pdf["rk"].to_numpy().astype(np.int64).view(np.uint64)
+        for x, w, keys in _points(batches, dim):
             for r, spec in enumerate(runs):
-                race = -np.log(_mix(keys, spec.seed, rnd)) / pdf["w"].to_numpy()
+                race = -np.log(_mix(keys, spec.seed, rnd)) / w
                 if spec.init == "random" or chosen[r] is None:
                     score = race
                     take = spec.k if spec.init == "random" else 1
@@ -118,13 +146,10 @@ def _costs(par: list[int], chosen: list[np.ndarray | None], dim: int):
     def run(batches):
         acc = np.zeros(len(par))
         seen = False
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = _matrix(pdf, dim)
+        for x, w, _ in _points(batches, dim):
             seen = True
             for i, r in enumerate(par):
-                acc[i] += _sq_dist(x, chosen[r]).min(axis=1) @ pdf["w"].to_numpy()
+                acc[i] += _sq_dist(x, chosen[r]).min(axis=1) @ w
         if seen:
             yield pd.DataFrame({"g": [acc.tolist()]})
 
@@ -137,15 +162,11 @@ def _oversample(par: list[int], runs: Sequence[Run], chosen: list[np.ndarray | N
 
     def run(batches):
         out_run, out_x = [], []
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = _matrix(pdf, dim)
-            keys = pdf["rk"].to_numpy().astype(np.int64).view(np.uint64)
+        for x, w, keys in _points(batches, dim):
             for i, r in enumerate(par):
                 if phi[i] <= 0:
                     continue
-                d2 = _sq_dist(x, chosen[r]).min(axis=1) * pdf["w"].to_numpy()
+                d2 = _sq_dist(x, chosen[r]).min(axis=1) * w
                 u = _mix(keys, runs[r].seed, 1000 + step)
                 for j in np.nonzero(u < 2.0 * runs[r].k * d2 / phi[i])[0]:
                     out_run.append(r)
@@ -161,12 +182,9 @@ def _nearest_counts(par: list[int], cands: list[np.ndarray], dim: int):
 
     def run(batches):
         acc = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = _matrix(pdf, dim)
+        for x, w, _ in _points(batches, dim):
             v = np.concatenate(
-                [np.bincount(_sq_dist(x, cands[r]).argmin(axis=1), pdf["w"], minlength=len(cands[r])) for r in par]
+                [np.bincount(_sq_dist(x, cands[r]).argmin(axis=1), w, minlength=len(cands[r])) for r in par]
             ).astype(float)
             acc = v if acc is None else acc + v
         if acc is not None:
@@ -237,28 +255,35 @@ def _parallel_starts(rows: DataFrame, runs: Sequence[Run], chosen: list[np.ndarr
 def _lloyd_pass(centres: list[np.ndarray], active: list[bool], dim: int):
     """mapInPandas function: per partition, for every active run, cluster sums, counts and cost."""
 
+    on = [r for r, wanted in enumerate(active) if wanted]
+    stacked = np.concatenate([centres[r] for r in on])
+    ends = np.cumsum([len(centres[r]) for r in on])
+
     def run(batches):
-        acc = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x, w = _matrix(pdf, dim), pdf["w"].to_numpy()
-            parts = []
-            for c, on in zip(centres, active):
-                k = len(c)
-                if not on:
-                    parts.append(np.zeros(k * dim + k + 1))
-                    continue
-                d2 = _sq_dist(x, c)
-                a = d2.argmin(axis=1)
-                sums = np.zeros((k, dim))
-                np.add.at(sums, a, x * w[:, None])
-                counts = np.bincount(a, w, minlength=k)
-                parts.append(np.concatenate([sums.ravel(), counts, [d2[np.arange(len(a)), a] @ w]]))
-            v = np.concatenate(parts)
-            acc = v if acc is None else acc + v
-        if acc is not None:
-            yield pd.DataFrame({"g": [acc.tolist()]})
+        sums, costs, seen = np.zeros((len(stacked), dim + 1)), np.zeros(len(on)), False
+        heights = (stacked * stacked).sum(axis=1)[:, None]
+        for points, weights, _ in _points(batches, dim):
+            seen = True
+            for start in range(0, len(points), BLOCK_POINTS):
+                x, w = points[start : start + BLOCK_POINTS], weights[start : start + BLOCK_POINTS]
+                # Squared distances less the points' own squares, which change no order.
+                scores = heights - 2.0 * stacked @ x.T
+                squares = (x * x).sum(axis=1)
+                nearest = np.empty(scores.shape)
+                for i, end in enumerate(ends):
+                    mine = slice(end - len(centres[on[i]]), end)
+                    best = scores[mine].min(axis=0)
+                    nearest[mine] = scores[mine] == best
+                    if nearest[mine].sum() != len(x):  # ties go to the first centre
+                        nearest[mine] = np.arange(len(scores[mine]))[:, None] == scores[mine].argmin(axis=0)
+                    costs[i] += np.maximum(best + squares, 0.0) @ w
+                sums += nearest @ np.column_stack([x * w[:, None], w])
+        if seen:
+            parts = [np.zeros(len(c) * (dim + 1) + 1) for c in centres]
+            for r, end, cost in zip(on, ends, costs):
+                mine = sums[end - len(centres[r]) : end]
+                parts[r] = np.concatenate([mine[:, :dim].ravel(), mine[:, dim], [cost]])
+            yield pd.DataFrame({"g": [np.concatenate(parts).tolist()]})
 
     return run
 
@@ -267,10 +292,7 @@ def fit_runs(
     df: DataFrame, x: str, dim: int, runs: Sequence[Run], max_iter: int = 20, tol: float = 1e-4
 ) -> list[Fit]:
     """Fit every run on the rows of ``df`` (array column ``x`` of length ``dim``)."""
-    points = df.groupBy(F.col(x).alias("x")).agg(F.count(F.lit(1)).cast("double").alias("w"))
-    rows = checkpointed(points.withColumn("rk", F.xxhash64("x"))).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    rows = _packed_points(df, x).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows.count()
         chosen: list[np.ndarray | None] = [None] * len(runs)
