@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tradelens.llm.embeddings import embedding_groups
+from tradelens.llm.embeddings import distinct_vectors, embedding_groups, linked_vectors
 
 SCHEMA = "vec_id long, embedding array<double>, node string"
 
@@ -46,3 +46,19 @@ def test_groups_equal_brute_force(spark, rows, options):
 
 def test_empty_table(spark):
     assert embedding_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_pairs_are_compared_once(spark):
+    """Eight near vectors in many blocks: every vector's links add up to the other seven, so no pair is met twice."""
+    rows = [(i, [10.0, float(i), 1.0]) for i in range(8)] + [(8, [0.0, 0.0, -1.0])]
+    nodes = distinct_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = linked_vectors(nodes, 0.5, cell_rows=3, block_rows=2).where("b is null").groupBy("a").sum("links").collect()
+    assert [r[1] for r in found] == [7] * 8
+
+
+def test_null_and_repeated_ids(spark):
+    rows = [(None, [1.0, 0.0]), (5, [1.0, 0.1]), (5, [1.0, 0.1]), (3, [0.0, 1.0]), (None, [-1.0, 0.0]), (None, None)]
+    found = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(None, 2, 5, True), (5, 2, 5, True), (5, 2, 5, True), (3, 0, 3, True), (None, 0, None, True), (None, 0, None, True)], key=str
+    )

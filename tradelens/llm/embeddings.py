op9_embedding_groups: compare each pair of vectors once

Symptom: Cost grew much faster than the table: five times the vectors took 9 times the CPU and 14 times the shuffle.
Evidence: Vectors of many dimensions may link into almost every cell, so each one was sent to all cells and each pair was compared twice, once in either cell. At 51,282 vectors the comparison was sent 1,025,354 rows (276 MB), and every vector sent back a count from each cell, links or not.
Fix: Of two blocks that may link, only one sends its vectors to the other. A block's own vectors meet one another once. Counts are added up from the links found, and vectors without links send none back.
Effect: at 0.6 GB of input CPU 348 -> 289 s, shuffle 0.66 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 75 -> 68 MB; at 6 GB of input CPU 11952 -> 5341 s, shuffle 52.69 -> 26.42 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.77 GB, longest task 351 -> 237 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 0.6 GB of input CPU 279 -> 277 s, shuffle 0.43 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 71 -> 68 MB.

@@ -35,21 +35,27 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
     return stored(once.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
 
+def visits(home: np.ndarray, block: int) -> np.ndarray:
+    """Whether vectors living in block ``home`` go to ``block``, or its vectors come to them: one of the two for any two blocks."""
+    return (home != block) & ((home < block) == ((home + block) % 2 == 1))
+
+
 def linked_vectors(
     nodes: DataFrame, min_cosine: float = 0.9, *, cell_rows: int = 4096, max_pivots: int = 512, block_rows: int = 8192
 ) -> DataFrame:
     """All links among distinct vectors of one dimension, summed up where they are found.
 
-    Returns rows ``a, b, links``: with ``b`` null, ``links`` vectors (copies
-    counted, itself included) found near ``a`` in one block; else a link of a
-    spanning forest of the near pairs.
-
-    Every vector lives in the cell of its nearest pivot.  It also visits each
-    cell that may hold a partner: by the triangle inequality on angles, its
-    angle to the cell's pivot is then at most the cell's radius plus the link
-    angle, and at most its angle to its own pivot plus twice the link angle.
-    Cells are joined independently; a cell is split into blocks of residents and
-    of candidates, so that no task holds more than ``block_rows`` of either.
+    Returns rows ``a, b, links``: with ``b`` null, ``links`` other vectors (copies
+    counted) found near ``a`` in one task; else a link of a spanning forest of the
+    near pairs.  A vector without near ones has no row.
+
+    Every vector lives in the cell of its nearest pivot.  A cell may hold a
+    partner of it only if its angle to the cell's pivot is at most the cell's
+    radius plus the link angle, and at most its angle to its own pivot plus twice
+    the link angle, by the triangle inequality on angles.  Large cells are split
+    into blocks.  Of two blocks that may link, one sends its vectors to the other,
+    so each pair is compared once.  The guests of a block are dealt to parts, so
+    that no task holds more than ``block_rows`` residents or guests.
     """
     count = nodes.count()
     if not count:
@@ -71,61 +77,64 @@ def linked_vectors(
     radius, blocks = np.full(len(pivots), -np.inf), np.ones(len(pivots), dtype=int)
     for row in cells.agg(F.max("angle").alias("radius"), F.count("*").alias("n")).collect():
         radius[row.cell], blocks[row.cell] = row.radius, -(-row.n // block_rows)
-
-    def visited(to: np.ndarray) -> np.ndarray:
-        return (to <= radius + reach) & (to <= to.min(axis=1, keepdims=True) + 2 * reach)
-
-    def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = np.zeros(len(pivots), dtype=np.int64)
+    cell_of, first_block = np.repeat(np.arange(len(pivots)), blocks), np.cumsum(blocks) - blocks
+
+    def placed(batch: pd.DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each vector's home block, and the rows that visit each block."""
+        to = angles(batch)
+        own = to.argmin(axis=1)
+        home = first_block[own] + batch["node"].to_numpy() % blocks[own]
+        near = (to <= radius + reach) & (to <= to.min(axis=1, keepdims=True) + 2 * reach)
+        return home, [np.flatnonzero(near[:, cell] & visits(home, block)) for block, cell in enumerate(cell_of)]
+
+    def guest_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros(len(cell_of), dtype=np.int64)
         for batch in batches:
             if len(batch):
-                found += visited(angles(batch)).sum(axis=0)
-        yield pd.DataFrame({"cell": np.arange(len(pivots)), "n": found})
+                found += [len(guests) for guests in placed(batch)[1]]
+        yield pd.DataFrame({"block": np.arange(len(cell_of)), "n": found})
 
-    slices = np.ones(len(pivots), dtype=int)
-    guests_of = nodes.select("embedding").mapInPandas(visits, "cell int, n long").groupBy("cell")
+    parts = np.ones(len(cell_of), dtype=int)
+    guests_of = nodes.select("node", "embedding").mapInPandas(guest_counts, "block int, n long").groupBy("block")
     for row in guests_of.agg(F.sum("n").alias("n")).collect():
-        slices[row.cell] = max(1, -(-row.n // block_rows))
+        parts[row.block] = max(1, -(-row.n // block_rows))
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
-            to = angles(batch)
-            own = to.argmin(axis=1)
-            near, node = visited(to), batch["node"].to_numpy()
-            block = node % blocks[own]
-            for cell in np.flatnonzero(near.any(axis=0)):
-                guests = np.flatnonzero(near[:, cell])
-                for i in range(blocks[cell]):
-                    yield batch.iloc[guests].assign(cell=cell, block=i, part=node[guests] // 7 % slices[cell], asks=False)
-            for j in range(slices[own].max()):
-                rows = np.flatnonzero(slices[own] > j)
-                yield batch.iloc[rows].assign(cell=own[rows], block=block[rows], part=j, asks=True)
+            home, visitors = placed(batch)
+            node = batch["node"].to_numpy()
+            for block, guests in enumerate(visitors):
+                if len(guests):
+                    yield batch.iloc[guests].assign(block=block, part=node[guests] // 7 % parts[block], guest=True)
+            for part in range(parts[home].max()):
+                rows = np.flatnonzero(parts[home] > part)
+                yield batch.iloc[rows].assign(block=home[rows], part=part, guest=False)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        asks = group["asks"].to_numpy(dtype=bool)
-        found = [pd.DataFrame({"a": [], "b": [], "links": []})]
-        if asks.any() and not asks.all():
-            unit, copies = unit_rows(group["embedding"]), group["copies"].to_numpy()
-            ids, place = np.unique(group["node"].to_numpy(), return_inverse=True)
-            asking, others = np.flatnonzero(asks), np.flatnonzero(~asks)
-            labels = np.arange(len(ids))
-            for start in range(0, len(asking), 256):
-                rows = asking[start : start + 256]
-                near = unit[rows] @ unit[others].T >= min_cosine
-                found.append(pd.DataFrame({"a": ids[place[rows]], "b": None, "links": near @ copies[others]}))
-                left, right = np.nonzero(near)
-                labels = local_components(labels, place[rows[left]], place[others[right]])
-            hung = np.flatnonzero(labels != np.arange(len(ids)))
-            found.append(pd.DataFrame({"a": ids[hung], "b": ids[labels[hung]], "links": 0}))
-        return pd.concat([f for f in found if len(f)] or found).astype({"a": "Int64", "b": "Int64", "links": "Int64"})
-
-    keys = "cell int, block int, part int, asks boolean"
+        group = group.sort_values("guest")
+        unit, copies, ids = unit_rows(group["embedding"]), group["copies"].to_numpy(), group["node"].to_numpy()
+        residents, links, labels = int((~group["guest"]).sum()), np.zeros(len(ids)), np.arange(len(ids))
+        for start in range(0, residents, 128):
+            # Residents meet the guests of every part, but one another in the first part only.
+            after = start if group["part"].iloc[0] == 0 else residents
+            near = unit[start : min(start + 128, residents)] @ unit[after:].T >= min_cosine
+            left, right = np.divmod(np.flatnonzero(near), max(1, near.shape[1]))
+            left, right = left + start, right + after
+            left, right = left[left < right], right[left < right]
+            links += np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+            labels = local_components(labels, left, right)
+        linked, hung = np.flatnonzero(links), np.flatnonzero(labels != np.arange(len(ids)))
+        sums = pd.DataFrame({"a": ids[linked], "b": None, "links": links[linked]})
+        forest = pd.DataFrame({"a": ids[hung], "b": ids[labels[hung]], "links": 0})
+        return pd.concat([sums.astype("Int64"), forest.astype("Int64")])
+
+    keys = "block int, part int, guest boolean"
     sent = nodes.select("node", "embedding", "copies").mapInPandas(
         spread, f"node long, embedding {nodes.schema['embedding'].dataType.simpleString()}, copies long, {keys}"
     )
-    return sent.groupBy("cell", "block", "part").applyInPandas(compare, "a long, b long, links long")
+    return sent.groupBy("block", "part").applyInPandas(compare, "a long, b long, links long")
 
 
 def embedding_groups(vectors: DataFrame, min_cosine: float = 0.9, **options) -> DataFrame:
@@ -145,10 +154,11 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = 0.9, **options) ->
     for size in sizes:
         found = found.unionByName(linked_vectors(nodes.where(F.size("embedding") == size), min_cosine, **options))
     found = stored(found, "vector-links")
-    counts = found.where("b is null").groupBy(F.col("a").alias("node")).agg((F.sum("links") - 1).alias("n_links"))
+    links = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("b is not null").select("a", "b"))
-    grouped = nodes.join(counts, "node", "left").join(groups, "node", "left")
+    grouped = nodes.join(links, "node", "left").join(groups, "node", "left")
     grouped = grouped.withColumn("group", F.coalesce("component", "node"))
+    grouped = grouped.withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
     firsts = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
     known = grouped.join(firsts, "group").select("embedding", "n_links", "component_id")
     return vectors.select("vec_id", "embedding").join(known, "embedding", "left").select(
