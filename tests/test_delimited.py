@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 
@@ -8,13 +9,22 @@ from tradelens.sources.delimited import Field, Layout, classify, ingest_export
 
 @pytest.mark.parametrize(
     "line,n",
-    [("a,b,c", 3), ("a,,c", 3), ("a,b,,", 2), ('"a","b",""', 3), ('"a","b,c","d"', 4), (",,,", 0), ("", 1)],
+    [
+        ("a,b,c", 3), ("a,,c", 3), ("a,b,,", 2), ('"a","b",""', 3), ('"a","b,c","d"', 4), (",,,", 0), ("", 1),
+        (",,店", 3), ("a,b,-", 3), ("a,, ", 3), (",", 0), (" ", 1),
+    ],
 )
 def test_field_count(spark, line, n):
     df = spark.createDataFrame([(line,)], "value string")
     assert df.select(field_count("value")).first()[0] == n
 
 
+@pytest.mark.parametrize("line,n", [("a|b|c", 3), ("a||c||", 3), ("|", 0), ("a,b", 1)])
+def test_field_count_of_a_separator_with_a_meaning_in_patterns(spark, line, n):
+    df = spark.createDataFrame([(line,)], "value string")
+    assert df.select(field_count("value", "|")).first()[0] == n
+
+
 LAYOUT = Layout(
     fields=(Field("id", 0, "bigint"), Field("name", 1, "string"), Field("qty", 2, "int", 0)),
     header_token="IDCOL",
@@ -22,6 +32,12 @@ LAYOUT = Layout(
 )
 
 
+def test_width_comes_from_the_split_that_gives_the_fields(spark):
+    lines = spark.createDataFrame([("1,a,2",)], "value string")
+    plan = re.sub(r"#\d+L?", "", classify(lines, LAYOUT)._jdf.queryExecution().optimizedPlan().toString())
+    assert "size(split(value, ,, -1)" in plan
+
+
 def _write(scratch, name, text):
     path = os.path.join(scratch, name)
     os.makedirs(path, exist_ok=True)

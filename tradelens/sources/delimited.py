@@ -85,7 +85,8 @@ def _typed(raw: Column, f: Field) -> tuple[Column, Column | None]:
     cast = raw.try_cast(f.dtype)
     empty = raw.isNull() | (raw == "")
     value = F.when(empty, F.lit(f.empty).cast(f.dtype)).otherwise(cast)
-    bad = ~empty & cast.isNull()
+    # With a value for the empty field, only text that does not parse leaves a null.
+    bad = ~empty & cast.isNull() if f.empty is None else value.isNull()
     return value, (bad if f.on_bad == "reject" else None)
 
 
